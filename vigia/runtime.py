@@ -38,6 +38,10 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # The context's checkpoint folder carries a per-application suffix; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster folder; its own scratch folder is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vigia-shared-"))
+        return shared_root(spark)
     raise RuntimeError("spark.checkpoint.dir is not set: name a folder shared by all executors")
 
 
