@@ -53,3 +53,8 @@ def test_trees(spark, small):
     assert all(r.depth <= 20 and r.r2 <= 1 for r in rows)
     counts = {r.grain: r for r in M.fit_count_tree(spark, small).collect()}
     assert set(counts) == {"city_day", "day"}
+
+
+def test_evaluation_sections(spark, small):
+    got = {r.section: r["count"] for r in M.score_model_evaluation(spark, small).groupBy("section").count().collect()}
+    assert got["overall"] == 1 and got["by_shift"] <= 3 and got["by_season"] <= 4 and got["largest_errors"] <= 30

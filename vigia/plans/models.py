@@ -198,3 +198,40 @@ def tune_score_tree(spark: SparkSession, tables: str, folds: int = 5, seed: int
         "max_depth", "min_leaf", "mean_r2", "mean_fit_seconds", F.coalesce("_b", F.lit(False)).alias("best")
     ).write.mode("overwrite").parquet(output_dir(spark, "score_tree_tuning", tables))
     return out
+
+
+def score_model_evaluation(spark: SparkSession, tables: str, k: int = 30) -> DataFrame:
+    """Evaluate the full scoring tree on its scored rows.
+
+    One table with sections: ``overall`` (MSE, MAE, MAPE, R²), actual against
+    predicted sums ``by_shift``, ``by_season``, ``by_month`` and ``by_place``
+    (neighborhood), and the ``k`` ``largest_errors``. The tree saved by the
+    training job is reused when present.
+    """
+    data = score_tree_input(spark, tables)
+    path = f"{output_dir(spark, 'score_trees', tables)}/all"
+    try:
+        model = PipelineModel.load(path)
+    except Exception:  # not trained yet for these tables
+        cat, num = TREE_FEATURES["all"]
+        model, _ = _fit_and_score(data, data.limit(0), _encoders(cat, num), 20, 100)
+    pred = model.transform(data).select("periodo", "estacao", "mes", "bairro", "location", "ano", "dia", "label",
+                                        "prediction").persist()
+    m = MO.regression_metrics(pred, "label", "prediction").select(
+        F.lit("overall").alias("section"), F.lit(None).cast("string").alias("key"), "rows",
+        F.lit(None).cast("double").alias("actual"), F.lit(None).cast("double").alias("predicted"),
+        "mse", "mae", "mape", "r2")
+    dims = F.array(*[F.struct(F.lit(s).alias("section"), F.col(c).cast("string").alias("key"))
+                     for s, c in [("by_shift", "periodo"), ("by_season", "estacao"), ("by_month", "mes"),
+                                  ("by_place", "bairro")]])
+    sums = pred.select("label", "prediction", F.inline(dims)).groupBy("section", "key").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("label").alias("actual"), F.sum("prediction").alias("predicted"))
+    none = F.lit(None).cast("double")
+    sums = sums.select("*", none.alias("mse"), none.alias("mae"), none.alias("mape"), none.alias("r2"))
+    err = F.abs(F.col("prediction") - F.col("label"))
+    worst = pred.orderBy(err.desc(), "location", "ano", "mes", "dia").limit(k).select(
+        F.lit("largest_errors").alias("section"),
+        F.concat_ws("|", "location", F.format_string("%04d-%02d-%02d", "ano", "mes", "dia")).alias("key"),
+        F.lit(1).cast("long").alias("rows"), F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
+        (err * err).alias("mse"), err.alias("mae"), none.alias("mape"), none.alias("r2"))
+    return m.unionByName(sums).unionByName(worst)
