@@ -49,11 +49,13 @@ def fold_ascii(c: Column | str) -> Column:
     only for compatibility characters such as ``º``; for accented letters both
     forms agree, so this one expression serves data and search terms alike.
     """
-    out = _col(c)
+    x = _col(c)
+    out = x
     for ch, rep in _NFKD_MULTI:
         out = F.replace(out, F.lit(ch), F.lit(rep))
-    out = F.translate(out, _NFKD_SRC, _NFKD_DST)
-    return F.regexp_replace(out, r"[^\x00-\x7F]", "")
+    out = F.regexp_replace(F.translate(out, _NFKD_SRC, _NFKD_DST), r"[^\x00-\x7F]", "")
+    # Pure ASCII text (one byte per character) is already folded: skip the table work for it.
+    return F.when(F.length(x) == F.octet_length(x), x).otherwise(out)
 
 
 def fold_ascii_canonical(c: Column | str) -> Column:

@@ -16,16 +16,27 @@ def daily_counts(events: DataFrame, key: str, day: str) -> DataFrame:
     """(key, day, y): events per day from each key's first to last day, empty days 0."""
     counts = events.groupBy(key, day).agg(F.count(F.lit(1)).alias("y"))
     spans = counts.groupBy(key).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    spine = spans.select(key, F.explode(F.sequence("_lo", "_hi")).alias(day))
+    # The span table is tiny but expands to every day of every series: spread it by key first, with an
+    # explicit partition count that adaptive execution keeps, so the series are built and windowed in parallel.
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spine = spans.repartition(parts, key).select(key, F.explode(F.sequence("_lo", "_hi")).alias(day))
     return spine.join(counts, [key, day], "left").select(key, day, F.coalesce("y", F.lit(0)).cast("long").alias("y"))
 
 
 def rolling_stats(series: DataFrame, key: str, day: str, n: int = 30) -> DataFrame:
     """Trailing mean and sample variance over ``n`` rows, null until ``n`` rows exist."""
-    w = Window.partitionBy(key).orderBy(day).rowsBetween(-(n - 1), 0)
-    full = F.count(F.lit(1)).over(w) == n
-    return series.select(key, day, "y", F.when(full, F.avg("y").over(w)).alias(f"mean{n}"),
-                         F.when(full, F.var_samp("y").over(w)).alias(f"var{n}"))
+    # Running sums make every frame O(1): window sums are differences of cumulative sums, and the
+    # variance follows from the sums of values and squares (exact for counts held in doubles).
+    w = Window.partitionBy(key).orderBy(day)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    y = F.col("y").cast("double")
+    s = series.select(key, day, "y", F.row_number().over(w).alias("_k"), F.sum(y).over(run).alias("_c1"),
+                      F.sum(y * y).over(run).alias("_c2"))
+    s1 = F.col("_c1") - F.coalesce(F.lag("_c1", n).over(w), F.lit(0.0))
+    s2 = F.col("_c2") - F.coalesce(F.lag("_c2", n).over(w), F.lit(0.0))
+    full = F.col("_k") >= n
+    return s.select(key, day, "y", F.when(full, s1 / n).alias(f"mean{n}"),
+                    F.when(full, (s2 * n - s1 * s1) / (n * (n - 1))).alias(f"var{n}"))
 
 
 def with_index(series: DataFrame, key: str, day: str) -> DataFrame:
@@ -45,11 +56,13 @@ def seasonal_decompose(series: DataFrame, key: str, day: str, period: int = 30)
     half = period // 2
     s = with_index(series, key, day).where(F.col("n") >= 2 * period)
     w = Window.partitionBy(key).orderBy("i")
-    window_sum = F.sum("y").over(w.rowsBetween(-half, half))
+    s = s.withColumn("_c", F.sum(F.col("y").cast("double")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Sum of the centered 2·half + 1 values as a difference of running sums: O(1) per row.
+    window_sum = F.lead("_c", half).over(w) - F.coalesce(F.lag("_c", half + 1).over(w), F.lit(0.0))
     ends = F.lag("y", half).over(w) + F.lead("y", half).over(w)
     inner = (F.col("i") >= half) & (F.col("i") <= F.col("n") - half - 1)
     trend = F.when(inner, (window_sum - 0.5 * ends) / period)
-    s = s.withColumn("trend", trend).withColumn("phase", F.col("i") % period)
+    s = s.withColumn("trend", trend).withColumn("phase", F.col("i") % period).drop("_c")
     phase_means = s.groupBy(key, "phase").agg(F.avg(F.col("y") - F.col("trend")).alias("_a"))
     centered = phase_means.withColumn("seasonal", F.col("_a") - F.avg("_a").over(Window.partitionBy(key)))
     out = s.join(centered.select(key, "phase", "seasonal"), [key, "phase"])
@@ -60,18 +73,25 @@ def seasonal_decompose(series: DataFrame, key: str, day: str, period: int = 30)
 def autocorrelation(series: DataFrame, key: str, day: str) -> DataFrame:
     """Sample autocorrelation per key for lags 0..min(10·log10 n, n − 1) with Bartlett half-widths.
 
-    Lagged products come from an equi-join of each series with itself shifted
-    by every lag (keyed by position), so no series is gathered in Python.
+    All lagged products come from one ordered window pass per series (one
+    ``lag`` column per lag, the largest lag being a scalar read from the data),
+    then a single aggregate sums them per key.
     """
     s = with_index(series, key, day)
     s = s.withColumn("_dev", F.col("y") - F.avg("y").over(Window.partitionBy(key)))
     s = s.withColumn("_L", F.least(F.floor(10 * F.log10(F.col("n").cast("double"))), F.col("n") - 1).cast("int"))
-    shifted = s.select(key, F.explode(F.sequence(F.lit(0), F.col("_L"))).alias("lag"), "i", "_dev").select(
-        key, "lag", (F.col("i") + F.col("lag")).alias("i"), F.col("_dev").alias("_prev"))
-    prods = s.select(key, "i", "_dev").join(shifted, [key, "i"]).groupBy(key, "lag").agg(
-        F.sum(F.col("_dev") * F.col("_prev")).alias("_s"))
-    denom = s.groupBy(key).agg(F.sum(F.col("_dev") * F.col("_dev")).alias("_ss"), F.first("n").alias("n"))
-    acf = prods.join(denom, key).withColumn("acf", F.when(F.col("_ss") > 0, F.col("_s") / F.col("_ss")))
+    top = s.agg(F.max("_L")).collect()[0][0]
+    top = int(top) if top is not None else 0
+    w = Window.partitionBy(key).orderBy("i")
+    dev = F.col("_dev")
+    lagged = s.select(key, "n", "_L", "_dev", *[(dev * F.lag(dev, k).over(w)).alias(f"_p{k}") for k in range(1, top + 1)])
+    sums = lagged.groupBy(key).agg(F.first("n").alias("n"), F.first("_L").alias("_L"),
+                                   F.sum(dev * dev).alias("_s0"), *[F.sum(f"_p{k}").alias(f"_s{k}")
+                                                                    for k in range(1, top + 1)])
+    ss = F.col("_s0")
+    rows = F.array(*[F.struct(F.lit(k).alias("lag"), F.when(ss > 0, F.col(f"_s{k}") / ss).alias("acf"))
+                     for k in range(0, top + 1)])
+    acf = sums.select(key, "n", "_L", F.inline(rows)).where(F.col("lag") <= F.col("_L"))
     wl = Window.partitionBy(key).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     cum = F.sum(F.when(F.col("lag") >= 1, F.col("acf") * F.col("acf")).otherwise(0.0)).over(wl)
     band = F.when((F.col("lag") >= 1) & F.col("acf").isNotNull(),
