@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vigia.functions.dates import clock_parts, cyclic, day_first_date, season, shift, timestamp_at
 from vigia.functions.numbers import decimal_comma, digits_long
 from vigia.functions.text import place_key
+from vigia.runtime import materialize
 
 # Dimensions counted for every incident, and the street added at street grain.
 NEIGHBORHOOD_DIMS = ["cidade", "bairro", "estacao", "ano", "mes", "dia", "periodo"]
@@ -84,6 +85,9 @@ def attach_marginal_counts(df: DataFrame, dims: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in dims])
     counts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
               .groupBy("dim", "value").agg(F.count(F.lit(1)).alias("n")))
+    # Stored once: otherwise each per-dimension filter is pushed below the aggregate and every
+    # dimension rescans the facts. Its size is the number of distinct values, not of rows.
+    counts = materialize(counts)
     out = df
     for d in dims:
         side = counts.where(F.col("dim") == d).select(F.col("value").alias(f"_v_{d}"), F.col("n").alias(f"n_{d}"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigia.functions.text import expand_saint_city, expand_saint_name
 from vigia.operators import places as PL
-from vigia.runtime import output_dir, read_table, write_table
+from vigia.runtime import materialize, output_dir, read_table, write_table
 
 LOCATION_QUERY = "struct<city:string, neighborhood:string, zip_code:string>"
 
@@ -52,7 +52,8 @@ def search_locations(spark: SparkSession, tables: str) -> DataFrame:
     mode = (F.when(F.col("city_t").isNotNull() & F.col("hood_t").isNotNull(), "pair")
             .when(F.col("city_t").isNotNull(), "city").when(F.col("hood_t").isNotNull(), "hood")
             .when(F.col("zip_t").isNotNull(), "zip"))
-    r = r.withColumn("mode", mode)
+    # Stored once: eight branches below read the parsed requests, which would otherwise each rescan the log.
+    r = materialize(r.withColumn("mode", mode))
     places = read_table(spark, tables, "place_index").select("cidade", "bairro", "neighborhood_code")
     pairs = places.select("cidade", "bairro").distinct()
 

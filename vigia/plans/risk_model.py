@@ -164,8 +164,12 @@ def risk_calendar(spark: SparkSession, tables: str, days: int = 365, start: str
             F.date_add(F.max(F.make_date("ano", "mes", "dia")), 1)).scalar()
     else:
         first = F.lit(start).cast("date")
-    grid = codes.select(F.col("neighborhood_code").alias("code"), "cidade", "bairro",
-                        F.explode(F.sequence(first, F.date_add(first, days - 1))).alias("day"))
+    # The place table is small but each place expands to days × shifts rows: spread the places first
+    # (an explicit partition count that adaptive execution keeps) so the predictions run in parallel.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grid = codes.repartition(parts, "neighborhood_code").select(
+        F.col("neighborhood_code").alias("code"), "cidade", "bairro",
+        F.explode(F.sequence(first, F.date_add(first, days - 1))).alias("day"))
     grid = grid.select("*", F.explode(F.array(*[F.lit(v) for v in SHIFT_CODES.values()])).alias("shift"))
     grid = grid.withColumn("x", _standardized(_features(F.col("day"), season(F.month("day")), F.col("shift")), scaler))
     out = NN.predict_frame(grid, params)

@@ -33,6 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -88,3 +90,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the session's shared folder, cutting its lineage.
+
+    Used for small intermediate tables that several branches of a plan read,
+    so they are computed once and survive the loss of an executor.
+    """
+    sc = df.sparkSession.sparkContext
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
