@@ -57,11 +57,19 @@ def backtest_ar_diff(pdf: pd.DataFrame, key: str, folds: int = 5, min_len: int =
 
 
 def _inverse_ma(w: np.ndarray, theta: float, lag: int = 1) -> np.ndarray:
-    """Filter by 1/(1 + θ·B^lag): u_t = w_t − θ·u_{t−lag}, started at zero."""
-    u = np.array(w, dtype=float)
-    for t in range(lag, len(u)):
-        u[t] = w[t] - theta * u[t - lag]
-    return u
+    """Filter by 1/(1 + θ·B^lag): u_t = w_t − θ·u_{t−lag}, started at zero.
+
+    Computed as a convolution with the impulse response (−θ)^k at multiples of
+    ``lag``, truncated where its terms fall below 1e-12, which equals the
+    recursion to that precision and runs in NumPy rather than a Python loop.
+    """
+    w = np.asarray(w, dtype=float)
+    if theta == 0.0 or len(w) == 0:
+        return w.copy()
+    taps = min(len(w) // lag + 1, int(np.ceil(np.log(1e-12) / np.log(min(abs(theta), 0.999999)))) + 1)
+    h = np.zeros((taps - 1) * lag + 1)
+    h[::lag] = (-theta) ** np.arange(taps)
+    return np.convolve(w, h)[:len(w)]
 
 
 def _ar_ls(u: np.ndarray, lags: list[int]) -> tuple[np.ndarray, float]:
@@ -84,16 +92,21 @@ def arma_css(w: np.ndarray, ar_lags: list[int], ma_lag: int) -> tuple[np.ndarray
     def sse(theta: float) -> float:
         return _ar_ls(_inverse_ma(w, theta, ma_lag), ar_lags)[1]
 
-    grid = np.linspace(-0.95, 0.95, 39)
+    grid = np.linspace(-0.95, 0.95, 20)
     best = min(grid, key=sse)
-    lo, hi = max(best - 0.05, -0.99), min(best + 0.05, 0.99)
+    lo, hi = max(best - 0.1, -0.99), min(best + 0.1, 0.99)
     g = (math.sqrt(5) - 1) / 2
-    for _ in range(30):
-        a, b = hi - g * (hi - lo), lo + g * (hi - lo)
-        if sse(a) < sse(b):
-            hi = b
+    a, b = hi - g * (hi - lo), lo + g * (hi - lo)
+    fa, fb = sse(a), sse(b)
+    for _ in range(24):
+        if fa < fb:
+            hi, b, fb = b, a, fa
+            a = hi - g * (hi - lo)
+            fa = sse(a)
         else:
-            lo = a
+            lo, a, fa = a, b, fb
+            b = lo + g * (hi - lo)
+            fb = sse(b)
     theta = (lo + hi) / 2
     coef, s = _ar_ls(_inverse_ma(w, theta, ma_lag), ar_lags)
     return coef, theta, s
@@ -158,7 +171,7 @@ def seasonal_fit(y: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray, fl
     phi = np.zeros(2)
     big_phi = np.zeros(2)
     theta = 0.0
-    for _ in range(6):
+    for _ in range(4):
         v = w.copy()
         v[2:] = w[2:] - phi[0] * w[1:-1] - phi[1] * w[:-2]
         big_phi, theta, _ = arma_css(v[2:], [period, 2 * period], period)
