@@ -57,3 +57,20 @@ def test_dense_codes_are_dense(spark):
     from vigia.operators.relational import dense_codes
     got = sorted((r.v, r.code) for r in dense_codes(df, "v", "code").collect())
     assert got == [(f"v{i:03d}", i) for i in range(37)]
+
+
+def test_group_row_number_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from vigia.operators.relational import group_row_number
+    # One group holds most rows, and null keys form a group of their own.
+    rows = [("hot" if i % 10 else None if i % 20 == 0 else f"g{i % 7}", i % 13, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, a int, b int").repartition(9)
+    def key(r):
+        return (r[0] or "", r[1], r[2], r[3])
+
+    got = sorted((tuple(r) for r in group_row_number(df, ["g"], [F.col("a"), F.col("b")], "rn").collect()), key=key)
+    w = Window.partitionBy("g").orderBy("a", "b")
+    exp = sorted((tuple(r) for r in df.withColumn("rn", F.row_number().over(w)).collect()), key=key)
+    assert got == exp

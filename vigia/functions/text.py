@@ -97,7 +97,8 @@ def place_key(c: Column | str) -> Column:
         bare = F.rtrim(tok)
         return F.when(F.startswith(replaced, bare), F.replace(replaced, bare, F.lit("s."))).otherwise(replaced)
 
-    return F.when(base.isNotNull(), F.aggregate(tokens, base, step))
+    # A null name stays null: every step of the fold maps null to null.
+    return F.aggregate(tokens, base, step)
 
 
 # Fixed accent map of the cleaning job: these upper-case letters lose their accent.

@@ -31,10 +31,26 @@ def dense_codes(values: DataFrame, col: str, code: str) -> DataFrame:
             .select(col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int").alias(code)))
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the first by ``order`` (nulls in keys compare equal)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def group_row_number(df: DataFrame, groups: list[str], order: list[Column], name: str = "row_number") -> DataFrame:
+    """``row_number() over (partition by groups order by order)`` that never gathers a group in one task.
+
+    Rows are sorted globally by (groups, order), so range partitioning splits
+    a very large group across many tasks. Each row's position inside its
+    partition comes from ``monotonically_increasing_id``; a table with one row
+    per (partition, group) gives each group's first position in the partition
+    and the rows of that group in earlier partitions, which turn the position
+    into the row number within the whole group.
+    """
+    g = [F.col(c) for c in groups]
+    ranked = df.orderBy(*[c.asc_nulls_first() for c in g], *order).withColumn("_id", F.monotonically_increasing_id())
+    ranked = ranked.withColumn("_part", F.shiftright("_id", _LOCAL_BITS))
+    spans = ranked.groupBy("_part", *groups).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        F.col("_part").alias("_s_part"), *[F.col(c).alias(f"_s_{c}") for c in groups], "_first", "_offset")
+    cond = [F.col("_part") == F.col("_s_part")] + [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in groups]
+    number = (F.col("_id") - F.col("_first") + F.col("_offset") + 1).cast("int")
+    return ranked.join(spans, cond).select(*df.columns, number.alias(name))
 
 
 def top_k_per_group(counts: DataFrame, groups: list[str], value: str, n: str, k: int,

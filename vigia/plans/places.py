@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.text import expand_saint_city, expand_saint_name
 from vigia.operators import places as PL
+from vigia.operators.relational import group_row_number
 from vigia.runtime import materialize, output_dir, read_table, write_table
 
 LOCATION_QUERY = "struct<city:string, neighborhood:string, zip_code:string>"
@@ -31,11 +32,11 @@ def build_postal_bridge(spark: SparkSession, tables: str) -> DataFrame:
 def find_postal_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every postal row repeating an earlier (cep, bairro) pair, with its position in the pair."""
     p = read_table(spark, tables, "postal_directory")
-    # Nulls must group together: window partitions treat null keys as equal.
-    w = Window.partitionBy("cep", "bairro").orderBy(F.col("id_cidade").asc_nulls_first(),
-                                                    F.col("logradouro").asc_nulls_first(),
-                                                    F.col("complemento").asc_nulls_first())
-    return p.withColumn("occurrence", F.row_number().over(w)).where(F.col("occurrence") > 1).select(
+    # Null keys group together; a very repeated pair is numbered across many tasks.
+    order = [F.col("id_cidade").asc_nulls_first(), F.col("logradouro").asc_nulls_first(),
+             F.col("complemento").asc_nulls_first()]
+    numbered = group_row_number(p, ["cep", "bairro"], order, "occurrence")
+    return numbered.where(F.col("occurrence") > 1).select(
         "cep", "bairro", "occurrence", "logradouro", "complemento", F.col("id_cidade").cast("long").alias("id_cidade"))
 
 
