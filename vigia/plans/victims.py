@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.numbers import integer_text
+from vigia.operators.filters import filter_nonzero_coordinates
 from vigia.operators.relational import top_k_per_group, union_all_by_name
 from vigia.runtime import output_dir, read_table, write_table
 
@@ -105,9 +106,7 @@ def station_crosstab(spark: SparkSession, tables: str) -> DataFrame:
 
 def victim_map_points(spark: SparkSession, tables: str) -> DataFrame:
     """Victim rows that can be mapped: neither coordinate recorded as zero (null passes)."""
-    v = _victims(spark, tables)
-    zero = F.lit(0.0)
-    return v.where(~F.col("latitude").eqNullSafe(zero) & ~F.col("longitude").eqNullSafe(zero)).select(
+    return filter_nonzero_coordinates(_victims(spark, tables), "latitude", "longitude").select(
         "dataset", "ano_estatistica", "municipio_", "latitude", "longitude")
 
 
