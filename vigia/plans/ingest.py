@@ -17,3 +17,13 @@ def consolidate_exports(spark: SparkSession, tables: str) -> DataFrame:
     """All export rows with dataset and family, written as one consolidated dataset per family."""
     return consolidate_families(read_table(spark, tables, "incident_reports"),
                                 output_dir(spark, "consolidated", tables))
+
+
+# Independent SQL statement of the consolidation, for checks against DuckDB.
+CONSOLIDATE_EXPORTS_SQL = """
+SELECT * FROM (
+  SELECT *, split_part(SOURCE_FILE, '/', 1) AS dataset,
+         CASE WHEN starts_with(split_part(SOURCE_FILE, '/', 1), 'furto_') THEN 'furto'
+              WHEN starts_with(split_part(SOURCE_FILE, '/', 1), 'roubo_') THEN 'roubo' END AS family
+  FROM incident_reports) WHERE family IS NOT NULL
+"""

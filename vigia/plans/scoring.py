@@ -171,3 +171,18 @@ SELECT CAST(dense_rank() OVER (ORDER BY location COLLATE "C") - 1 AS INTEGER) AS
        CAST(dense_rank() OVER (ORDER BY cidade COLLATE "C") - 1 AS INTEGER) AS city_code
 FROM p
 """
+
+ENCODE_SCORED_INCIDENTS_SQL = f"""
+WITH d AS ({BUILD_LOCATION_DIMENSION_SQL}),
+n AS (SELECT DISTINCT cidade || '|' || bairro AS bairro, neighborhood_code FROM d),
+c AS (SELECT DISTINCT cidade, city_code FROM d),
+st AS ({FREQUENCY_POINTS_STREET_SQL}),
+nb AS ({FREQUENCY_POINTS_NEIGHBORHOOD_SQL})
+SELECT 'street' AS grain, d.location_code, n.neighborhood_code, c.city_code, estacao, ano, mes, dia, periodo,
+       densidade, idh, mes_sin, mes_cos, dia_sin, dia_cos, pontos
+FROM st LEFT JOIN d ON d.location = st.location LEFT JOIN n ON n.bairro = st.bairro LEFT JOIN c ON c.cidade = st.cidade
+UNION ALL
+SELECT 'neighborhood', CAST(NULL AS INTEGER), n.neighborhood_code, c.city_code, estacao, ano, mes, dia, periodo,
+       densidade, idh, mes_sin, mes_cos, dia_sin, dia_cos, pontos
+FROM nb LEFT JOIN n ON n.bairro = nb.bairro LEFT JOIN c ON c.cidade = nb.cidade
+"""

@@ -174,3 +174,14 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY dataset, "column" ORDER BY
                      AS INTEGER) AS rank FROM n)
 SELECT dataset, "column", rank, value, rows FROM r WHERE rank <= 10
 """
+
+VICTIM_AGE_HISTOGRAM_SQL = """
+WITH a AS (SELECT dataset, CAST(trim(idade_pessoa) AS DOUBLE) AS age FROM victim_records
+           WHERE regexp_full_match(trim(idade_pessoa), '[0-9]+')),
+s AS (SELECT dataset, min(age) AS lo, max(age) AS hi, (max(age) - min(age)) / 10 AS w FROM a GROUP BY 1),
+g AS (SELECT s.*, CAST(unnest(range(10)) AS INTEGER) AS bin FROM s)
+SELECT g.dataset, g.bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper,
+       count(a.age) FILTER (WHERE CASE WHEN w = 0 THEN bin = 0
+                                      ELSE a.age >= lo + bin * w AND (a.age < lo + (bin + 1) * w OR (bin = 9 AND a.age <= hi)) END) AS rows
+FROM g LEFT JOIN a ON a.dataset = g.dataset GROUP BY ALL
+"""
