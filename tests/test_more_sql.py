@@ -8,6 +8,7 @@ from tests.conftest import assert_matches_sql
 from vigia.plans import ingest as G
 from vigia.plans import profiling as PF
 from vigia.plans import scoring as P
+from vigia.plans import service as SV
 from vigia.plans import victims as VI
 
 CASES = [
@@ -23,3 +24,21 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, tables), sql, tables)
+
+
+SERVICE_CASES = [(SV.expand_score_requests, SV.EXPAND_SCORE_REQUESTS_SQL)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("job,sql", SERVICE_CASES, ids=[j.__name__ for j, _ in SERVICE_CASES])
+def test_service_sql(spark, request, folder, job, sql):
+    tables = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, tables), sql, tables)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feedback_rows_sql(spark, request, folder):
+    from vigia.operators.requests import feedback_rows
+    from vigia.runtime import read_table
+    tables = request.getfixturevalue(folder)
+    assert_matches_sql(feedback_rows(read_table(spark, tables, "api_requests")), SV.APPEND_FEEDBACK_SQL, tables)
