@@ -6,7 +6,6 @@ import math
 import os
 import sys
 import tempfile
-from collections import Counter
 
 import pytest
 
@@ -67,10 +66,8 @@ def duck(sql: str, tables_dir: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -78,6 +75,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    """Order rows by their exact fields, then by floats rounded coarsely, for a tolerant pairing."""
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append((1, round(v, 3), ""))
+        elif v is None:
+            out.append((0, 0, ""))
+        else:
+            out.append((2, 0, repr(v)))
+    return out
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -88,9 +106,8 @@ def assert_matches_sql(df, sql: str, tables_dir: str, ordered: bool = False):
     assert df.columns == cols, (df.columns, cols)
     got = rows_of(df)
     exp = [tuple(_norm(x) for x in r) for r in expected]
-    if ordered:
-        assert got == exp
-    else:
-        missing = Counter(exp) - Counter(got)
-        extra = Counter(got) - Counter(exp)
-        assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])
+    assert len(got) == len(exp), (len(got), len(exp))
+    if not ordered:
+        got, exp = sorted(got, key=_sort_key), sorted(exp, key=_sort_key)
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
+    assert not bad, bad[:5]
