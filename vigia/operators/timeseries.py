@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigia.runtime import materialize
+
 
 def daily_counts(events: DataFrame, key: str, day: str) -> DataFrame:
     """(key, day, y): events per day from each key's first to last day, empty days 0."""
     counts = events.groupBy(key, day).agg(F.count(F.lit(1)).alias("y"))
     spans = counts.groupBy(key).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    # The span table is tiny but expands to every day of every series: spread it by key first, with an
-    # explicit partition count that adaptive execution keeps, so the series are built and windowed in parallel.
+    # The span table is tiny but expands to every day of every series. Range-partition the expanded days by
+    # key with an explicit count: a hash repartition would be dropped as redundant with the aggregate's own
+    # exchange, which adaptive execution sizes for the small span table and merges into one partition.
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spine = spans.repartition(parts, key).select(key, F.explode(F.sequence("_lo", "_hi")).alias(day))
+    spine = spans.select(key, F.explode(F.sequence("_lo", "_hi")).alias(day)).repartitionByRange(parts, key)
     return spine.join(counts, [key, day], "left").select(key, day, F.coalesce("y", F.lit(0)).cast("long").alias("y"))
 
 
@@ -54,7 +57,8 @@ def seasonal_decompose(series: DataFrame, key: str, day: str, period: int = 30)
     centered to sum to zero.
     """
     half = period // 2
-    s = with_index(series, key, day).where(F.col("n") >= 2 * period)
+    # Read by two branches (the phase means and the rows they are joined back to): stored once.
+    s = materialize(with_index(series, key, day).where(F.col("n") >= 2 * period))
     w = Window.partitionBy(key).orderBy("i")
     s = s.withColumn("_c", F.sum(F.col("y").cast("double")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     # Sum of the centered 2·half + 1 values as a difference of running sums: O(1) per row.
@@ -80,6 +84,8 @@ def autocorrelation(series: DataFrame, key: str, day: str) -> DataFrame:
     s = with_index(series, key, day)
     s = s.withColumn("_dev", F.col("y") - F.avg("y").over(Window.partitionBy(key)))
     s = s.withColumn("_L", F.least(F.floor(10 * F.log10(F.col("n").cast("double"))), F.col("n") - 1).cast("int"))
+    # Read twice (for the largest lag, then for the products): stored once.
+    s = materialize(s)
     top = s.agg(F.max("_L")).collect()[0][0]
     top = int(top) if top is not None else 0
     w = Window.partitionBy(key).orderBy("i")
