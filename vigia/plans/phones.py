@@ -9,7 +9,7 @@ from vigia.functions.dates import day_first_date
 from vigia.functions.sql_text import dataset_sql, day_first_sql
 from vigia.functions.text import place_key, upper_first
 from vigia.operators import profiling as PR
-from vigia.runtime import read_table
+from vigia.runtime import materialize, read_table
 
 THEFT, ROBBERY = "furto_celular", "roubo_celular"
 
@@ -32,7 +32,8 @@ def phone_brand_shares(spark: SparkSession, tables: str) -> DataFrame:
 
 def compare_phone_brand_shares(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Theft and robbery shares per brand side by side, the ``k`` brands most common in thefts."""
-    s = phone_brand_shares(spark, tables)
+    # Both sides read the share table: stored once (one row per dataset and brand) so the reports are scanned once.
+    s = materialize(phone_brand_shares(spark, tables))
     theft = s.where(F.col("dataset") == THEFT).select("brand", F.col("share").alias("theft_share"))
     robbery = s.where(F.col("dataset") == ROBBERY).select("brand", F.col("share").alias("robbery_share"))
     both = theft.join(robbery, "brand", "full")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigia.functions.numbers import integer_text
 from vigia.operators.filters import filter_nonzero_coordinates
 from vigia.operators.relational import top_k_per_group, union_all_by_name
-from vigia.runtime import output_dir, read_table, write_table
+from vigia.runtime import materialize, output_dir, read_table, write_table
 
 # Columns that only femicide sheets carry.
 FEMICIDE_ONLY = ["datahora_registro_bo", "ano_bo", "hora_fato", "data_fato", "desdobramento"]
@@ -83,9 +83,10 @@ def zero_filled_crosstab(df: DataFrame, group: str, row: str, col: str, n: str =
     are aggregated sets bounded by the vocabulary, never by the rows.
     """
     kept = df.select(group, row, col).na.drop()
-    counts = kept.groupBy(group, row, col).agg(F.count(F.lit(1)).alias(n))
-    rows = kept.select(group, row).distinct()
-    cols = kept.select(group, col).distinct()
+    # The counts hold every occurring pair, so the row and column vocabularies come from them: one scan.
+    counts = materialize(kept.groupBy(group, row, col).agg(F.count(F.lit(1)).alias(n)))
+    rows = counts.select(group, row).distinct()
+    cols = counts.select(group, col).distinct()
     grid = rows.join(cols, group)
     return grid.join(counts, [group, row, col], "left").select(
         group, row, col, F.coalesce(n, F.lit(0)).cast("long").alias(n))

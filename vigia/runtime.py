@@ -60,15 +60,29 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session, once per context.
 
     Pandas UDFs defined in the package are pickled by reference, so executors
-    need the package itself; ``addPyFile`` distributes a zip of it.
+    need the package itself; ``addPyFile`` distributes a zip of it. A local
+    session zips into its own scratch folder; a cluster session zips into the
+    shared folder when that is a file system path, and otherwise relies on the
+    package being installed on the executors (``--py-files`` or the image).
     """
     sc = spark.sparkContext
     key = sc.applicationId
     with _ship_lock:
         if key in _shipped:
             return
+        if sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="vigia-pkg-")
+        else:
+            root = shared_root(spark)
+            if root.startswith("file:"):
+                root = root[len("file:"):]
+            if "://" in root:
+                _shipped.add(key)
+                return
+            folder = os.path.join(root, "vigia", "_package", key)
+            os.makedirs(folder, exist_ok=True)
         pkg_dir = os.path.dirname(os.path.abspath(__file__))
-        zpath = os.path.join(tempfile.mkdtemp(prefix="vigia-pkg-"), "vigia.zip")
+        zpath = os.path.join(folder, "vigia.zip")
         with zipfile.ZipFile(zpath, "w") as zf:
             for base, _, files in os.walk(pkg_dir):
                 for f in files:
