@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import day_first_date
@@ -23,11 +23,7 @@ def _phone_reports(spark: SparkSession, tables: str) -> DataFrame:
 def phone_brand_shares(spark: SparkSession, tables: str) -> DataFrame:
     """Percent of each dataset's rows per phone brand; rows without a brand count in the base."""
     r = _phone_reports(spark, tables).select("dataset", upper_first("MARCA_CELULAR").alias("brand"))
-    counts = r.groupBy("dataset", "brand").agg(F.count(F.lit(1)).alias("rows"))
-    # The window runs over the aggregated brand counts of one dataset, not over report rows.
-    total = F.sum("rows").over(Window.partitionBy("dataset"))
-    return counts.select("dataset", "brand", "rows", (F.col("rows") * 100.0 / total).alias("share")).where(
-        F.col("brand").isNotNull())
+    return PR.value_shares(r, "brand", ["dataset"])
 
 
 def compare_phone_brand_shares(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -36,27 +32,14 @@ def compare_phone_brand_shares(spark: SparkSession, tables: str, k: int = 10) ->
     s = materialize(phone_brand_shares(spark, tables))
     theft = s.where(F.col("dataset") == THEFT).select("brand", F.col("share").alias("theft_share"))
     robbery = s.where(F.col("dataset") == ROBBERY).select("brand", F.col("share").alias("robbery_share"))
-    both = theft.join(robbery, "brand", "full")
-    top = both.orderBy(F.col("theft_share").desc_nulls_last(), "brand").limit(k)
-    w = Window.orderBy(F.col("theft_share").desc_nulls_last(), "brand")
-    return top.select(F.row_number().over(w).alias("rank"), "brand", "theft_share", "robbery_share")
-
-
-STATS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
+    return PR.compare_distributions(theft, robbery, "brand", "theft_share", "robbery_share", k)
 
 
 def compare_age_summaries(spark: SparkSession, tables: str) -> DataFrame:
     """Victim age statistics of phone thefts and robberies side by side, one row per statistic."""
     r = _phone_reports(spark, tables).select("dataset", "IDADE")
-    s = PR.numeric_summary(r, ["dataset"], "IDADE")
-    cols = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-    pairs = F.array(*[F.struct(F.lit(name).alias("stat"), F.col(c).cast("double").alias("v"))
-                      for name, c in zip(STATS, cols)])
-    long = s.select("dataset", F.inline(pairs))
-    wide = long.groupBy("stat").agg(F.max(F.when(F.col("dataset") == THEFT, F.col("v"))).alias("theft"),
-                                    F.max(F.when(F.col("dataset") == ROBBERY, F.col("v"))).alias("robbery"))
-    names = spark.createDataFrame([(n, i) for i, n in enumerate(STATS)], "stat string, _pos int")
-    return F.broadcast(names).join(wide, "stat", "left").select("stat", "theft", "robbery")
+    return PR.compare_summaries(PR.numeric_summary(r, ["dataset"], "IDADE"), "dataset",
+                                {THEFT: "theft", ROBBERY: "robbery"})
 
 
 def phone_incidents_by_month(spark: SparkSession, tables: str) -> DataFrame:
