@@ -82,6 +82,27 @@ def _ar_ls(u: np.ndarray, lags: list[int]) -> tuple[np.ndarray, float]:
     return coef, float(resid @ resid)
 
 
+def stationary_ar2(coef: np.ndarray, margin: float = 0.999) -> np.ndarray:
+    """AR(2) coefficients shrunk toward zero until both roots lie outside the unit circle.
+
+    Least squares does not constrain the fit, and explosive coefficients make
+    recursive forecasts overflow; the largest factor in (0, 1] that keeps the
+    process stationary (with a small margin) is found by bisection.
+    """
+    def ok(c):
+        p1, p2 = c
+        return abs(p2) < margin and p2 + p1 < margin and p2 - p1 < margin
+
+    coef = np.asarray(coef, dtype=float)
+    if ok(coef):
+        return coef
+    lo, hi = 0.0, 1.0
+    for _ in range(50):
+        mid = (lo + hi) / 2
+        lo, hi = (mid, hi) if ok(coef * mid) else (lo, mid)
+    return coef * lo
+
+
 def arma_css(w: np.ndarray, ar_lags: list[int], ma_lag: int) -> tuple[np.ndarray, float, float]:
     """Conditional least squares ARMA with AR lags ``ar_lags`` and one MA term at ``ma_lag``.
 
@@ -148,6 +169,7 @@ def forecast_arima_series(pdf: pd.DataFrame, key: str, steps: int = 30) -> pd.Da
         return pd.DataFrame(columns=cols)
     w = np.diff(y, n=2)
     coef, theta, _ = arma_css(w, [1, 2], 1)
+    coef = stationary_ar2(coef)
     fit_w, fc_w = arma_predict(w, coef, [1, 2], theta, 1, steps)
     fitted = np.full(len(y), np.nan)
     fitted[2:] = fit_w + 2 * y[1:-1] - y[:-2]
@@ -179,7 +201,8 @@ def seasonal_fit(y: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray, fl
         s = u.copy()
         s[2 * period:] = u[2 * period:] - big_phi[0] * u[period:-period] - big_phi[1] * u[:-2 * period]
         phi, _ = _ar_ls(s[2 * period:], [1, 2])
-    return phi, big_phi, theta
+        phi = stationary_ar2(phi)
+    return phi, stationary_ar2(big_phi), theta
 
 
 def seasonal_forecast(y: np.ndarray, phi, big_phi, theta: float, period: int, steps: int) -> np.ndarray:
