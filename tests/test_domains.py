@@ -66,3 +66,16 @@ def test_approx_age_quantiles(spark, sf001):
             lo = sum(1 for a in ages if a < q)
             hi = sum(1 for a in ages if a <= q)
             assert q in ages and lo - 0.001 * n - 1 <= p * n <= hi + 0.001 * n + 1
+
+
+def test_intake_times_ignore_session_daylight_saving(spark):
+    from vigia.functions.dates import day_first_timestamp
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        # 04/11/2018 00:30 did not exist on Sao Paulo clocks; the text still means that wall-clock time.
+        df = spark.createDataFrame([("04/11/2018 00:30:00",), ("31/02/2021 10:00:00",), ("x",)], "t string")
+        got = [r[0] for r in df.select(day_first_timestamp("t").cast("string")).collect()]
+        assert got == ["2018-11-04 00:30:00", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

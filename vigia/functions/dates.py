@@ -21,9 +21,21 @@ def day_first_date(c: Column | str) -> Column:
     return F.try_to_date(_col(c), DAY_FIRST)
 
 
+DAY_FIRST_TIME_PATTERN = r"^([0-9]{2}/[0-9]{2}/[0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+
+
 def day_first_timestamp(c: Column | str) -> Column:
-    """``dd/MM/yyyy HH:mm:ss`` text to a timestamp without time zone, null when it does not parse."""
-    return F.try_to_timestamp(_col(c), F.lit(DAY_FIRST_TIME)).cast("timestamp_ntz")
+    """``dd/MM/yyyy HH:mm:ss`` text to a timestamp without time zone, null when it does not parse.
+
+    Built from its parts rather than through a session-zone timestamp, so a
+    wall-clock time inside a daylight-saving gap of the session zone is kept.
+    """
+    x = _col(c)
+    part = [F.regexp_extract(x, DAY_FIRST_TIME_PATTERN, i) for i in range(1, 5)]
+    day = F.try_to_date(F.when(x.rlike(DAY_FIRST_TIME_PATTERN), part[0]), DAY_FIRST)
+    h, m, sec = (p.try_cast("int") for p in part[1:])
+    ok = day.isNotNull() & h.between(0, 23) & m.between(0, 59) & sec.between(0, 59)
+    return F.when(ok, F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), h, m, sec))
 
 
 def clock_parts(c: Column | str) -> tuple[Column, Column]:
