@@ -42,3 +42,12 @@ def test_feedback_rows_sql(spark, request, folder):
     from vigia.runtime import read_table
     tables = request.getfixturevalue(folder)
     assert_matches_sql(feedback_rows(read_table(spark, tables, "api_requests")), SV.APPEND_FEEDBACK_SQL, tables)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_reporting_delay_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    df = G.reporting_delay(spark, tables)
+    assert_matches_sql(df, G.REPORTING_DELAY_SQL, tables)
+    assert all(abs(sum(r.share for r in df.collect() if r.dataset == d) - 100) < 1e-6
+               for d in {r.dataset for r in df.collect()})

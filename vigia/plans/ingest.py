@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vigia.functions.dates import day_first_date
 
 from vigia.runtime import output_dir, read_table
-from vigia.sources.landing import consolidate_families, land_periods
+from vigia.sources.landing import consolidate_families, export_period, land_periods
 
 
 def land_export_period(spark: SparkSession, tables: str) -> DataFrame:
@@ -19,6 +22,38 @@ def consolidate_exports(spark: SparkSession, tables: str) -> DataFrame:
                                 output_dir(spark, "consolidated", tables))
 
 
+def reporting_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """How many months after the incident each export carried it, per dataset.
+
+    The delay is the export period (from the file path) minus the occurrence
+    month, so late reports show as long tails; rows without a valid occurrence
+    date are left out. Shares are percent of the dataset's dated rows, computed
+    over the aggregated delays.
+    """
+    r = read_table(spark, tables, "incident_reports")
+    d = day_first_date("DATAOCORRENCIA")
+    p = export_period()
+    rows = r.select(p[0], ((p[1] * 12 + p[2]) - (F.year(d) * 12 + F.month(d))).cast("int").alias("delay_months"))
+    counts = rows.where(F.col("delay_months").isNotNull()).groupBy("dataset", "delay_months").agg(
+        F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("dataset"))
+    return counts.select("dataset", "delay_months", "rows", (F.col("rows") * 100.0 / total).alias("share"))
+
+
+REPORTING_DELAY_SQL = """
+WITH r AS (
+  SELECT regexp_extract(SOURCE_FILE, '^([^/]+)/year=([0-9]{4})/month=([0-9]{1,2})/', 1) AS dataset,
+         CAST(regexp_extract(SOURCE_FILE, '^([^/]+)/year=([0-9]{4})/month=([0-9]{1,2})/', 2) AS INTEGER) * 12
+         + CAST(regexp_extract(SOURCE_FILE, '^([^/]+)/year=([0-9]{4})/month=([0-9]{1,2})/', 3) AS INTEGER)
+         - (year(try_strptime(DATAOCORRENCIA, '%d/%m/%Y')) * 12 + month(try_strptime(DATAOCORRENCIA, '%d/%m/%Y')))
+         AS delay_months
+  FROM incident_reports),
+c AS (SELECT dataset, CAST(delay_months AS INTEGER) AS delay_months, count(*) AS rows FROM r
+      WHERE delay_months IS NOT NULL GROUP BY 1, 2)
+SELECT dataset, delay_months, rows, rows * 100.0 / sum(rows) OVER (PARTITION BY dataset) AS share FROM c
+"""
+
+
 # Independent SQL statement of the consolidation, for checks against DuckDB.
 CONSOLIDATE_EXPORTS_SQL = """
 SELECT * FROM (
