@@ -174,3 +174,21 @@ def expand_saint_name(c: Column | str) -> Column:
 def normalize_label(c: Column | str) -> Column:
     """Line breaks to spaces, whitespace runs to one space, upper-cased and trimmed."""
     return F.upper(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
+
+
+def recode_exact(c: Column | str, mapping: dict[str, str | None]) -> Column:
+    """Replace exact values by their mapping (possibly null); other values pass unchanged."""
+    x = _col(c)
+    expr = x
+    for src, dst in reversed(list(mapping.items())):
+        expr = F.when(x == F.lit(src), F.lit(dst).cast("string")).otherwise(expr)
+    return expr
+
+
+def recode_containing(c: Column | str, rules: list[tuple[str, str]]) -> Column:
+    """Replace the whole value by the label of the first rule whose fragment it contains (case-sensitive)."""
+    x = _col(c)
+    expr = x
+    for fragment, label in reversed(rules):
+        expr = F.when(F.contains(x, F.lit(fragment)), F.lit(label)).otherwise(expr)
+    return expr

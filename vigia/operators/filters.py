@@ -89,3 +89,16 @@ def drop_null_columns(df: DataFrame, how: str = "all") -> DataFrame:
     keep = [f.name for i, f in enumerate(df.schema.fields)
             if (counts[f"_{i}"] > 0 if how == "all" else counts[f"_{i}"] == total)]
     return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def filter_valid_integers(df: DataFrame, col: str, positive: bool = False, out: str | None = None) -> DataFrame:
+    """Rows whose value is integer text (or a whole number); the value kept as an integer in ``out``.
+
+    Placeholder text such as ``'NULL '`` and nulls are dropped; with ``positive``
+    zero and negative values are dropped too.
+    """
+    x = F.col(col)
+    as_text = F.trim(x.cast("string"))
+    value = F.when(as_text.rlike(r"^-?[0-9]+(\.0+)?$"), as_text.try_cast("double").try_cast("int"))
+    kept = df.withColumn(out or col, value).where(F.col(out or col).isNotNull())
+    return kept.where(F.col(out or col) > 0) if positive else kept

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import day_first_timestamp
+from vigia.functions.text import recode_exact
 from vigia.operators import profiling as PR
 from vigia.operators.relational import top_k_per_group
 from vigia.runtime import read_table
@@ -23,7 +24,7 @@ def _intakes(spark: SparkSession, tables: str) -> DataFrame:
 
 def cause_of(c: str = "CausaMortis") -> Column:
     """Cause of death with the known spellings of the undetermined cause merged."""
-    return F.when(F.col(c).isin(*UNDETERMINED_SPELLINGS), F.lit(UNDETERMINED)).otherwise(F.col(c))
+    return recode_exact(c, {s: UNDETERMINED for s in UNDETERMINED_SPELLINGS})
 
 
 def cause_of_death_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ from vigia.functions.sql_text import day_first_sql
 from vigia.functions.vehicle import canonical_make, make_and_model
 from vigia.operators import cleaning as C
 from vigia.runtime import output_dir, read_table, write_table
+from vigia.sources.landing import export_csv
 
 
 def _reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -114,7 +115,7 @@ def export_latest_years(spark: SparkSession, tables: str, years: tuple[int, ...]
     clean = clean_incident_exports(spark, tables)
     latest = clean.where(F.col("ANO").isin(*years))
     path = output_dir(spark, "latest_years_csv", tables)
-    latest.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    export_csv(latest, path, single_file=True)
     return spark.read.option("header", True).schema(latest.schema).csv(path)
 
 

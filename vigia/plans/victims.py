@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.numbers import integer_text
+from vigia.functions.text import recode_containing
 from vigia.operators.filters import filter_nonzero_coordinates
 from vigia.operators.relational import top_k_per_group, union_all_by_name
 from vigia.runtime import materialize, output_dir, read_table, write_table
 
+# Spelling variants merged by fragment: place type and skin color.
+PLACE_TYPE_RULES = [("Via p", "Via pública")]
+SKIN_COLOR_RULES = [("pre", "Preta")]
 # Columns that only femicide sheets carry.
 FEMICIDE_ONLY = ["datahora_registro_bo", "ano_bo", "hora_fato", "data_fato", "desdobramento"]
 
@@ -27,12 +31,10 @@ def stack_sheets(victims: DataFrame) -> DataFrame:
 
 def typed_victims(victims: DataFrame) -> DataFrame:
     """Integer year from the sheet name and age from its text; spelling variants recoded."""
-    cor, local = F.col("cor_pele"), F.col("desc_tipo_local")
     return victims.select(
         "dataset", integer_text(F.btrim("sheet", F.lit(" "))).alias("year"), "mes_estatistica", "municipio_",
-        "dp_circunscricao",
-        F.when(F.contains(local, F.lit("Via p")), F.lit("Via pública")).otherwise(local).alias("desc_tipo_local"),
-        F.when(F.contains(cor, F.lit("pre")), F.lit("Preta")).otherwise(cor).alias("cor_pele"),
+        "dp_circunscricao", recode_containing("desc_tipo_local", PLACE_TYPE_RULES).alias("desc_tipo_local"),
+        recode_containing("cor_pele", SKIN_COLOR_RULES).alias("cor_pele"),
         "sexo_pessoa", integer_text("idade_pessoa").alias("age"), "dt_nascimento_pessoa", "latitude", "longitude")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, FloatType, LongType, StringType, StructF
 
 from vigia.functions.numbers import decimal_comma, digits_long
 from vigia.functions.text import place_key
+from vigia.operators.relational import union_all_by_name
 
 # Column names and types of a police-report export, in file order.
 EXPORT_COLUMNS = [
@@ -62,6 +63,18 @@ def _regex_literal(text: str) -> str:
     return "\\Q" + text.replace("file://", "").replace("file:", "") + "\\E"
 
 
+def read_export_folder(spark: SparkSession, groups: list[str], infer_types: bool = True, **options) -> DataFrame:
+    """Exports whose headers differ between files, aligned by column name.
+
+    Each entry of ``groups`` is a path or glob of files sharing one header; each
+    group is one CSV scan (types inferred or all text), and the scans are
+    unioned by name, a column missing from a group reading as null.
+    """
+    opts = {"header": True, "sep": "\t", "encoding": "UTF-16LE", "multiLine": True, **options}
+    frames = [spark.read.options(**opts).option("inferSchema", infer_types).csv(g) for g in groups]
+    return union_all_by_name(frames)
+
+
 def read_csv_table(spark: SparkSession, path: str, all_strings: bool = False, sep: str = ",") -> DataFrame:
     """A CSV table with a header; all columns text (keeps leading zeros) or with inferred types."""
     r = spark.read.option("header", True).option("sep", sep).option("multiLine", True)

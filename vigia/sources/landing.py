@@ -46,3 +46,13 @@ def consolidate_families(rows: DataFrame, target: str) -> DataFrame:
     out = rows.select("*", ds.alias("dataset"), fam.alias("family")).where(F.col("family").isNotNull())
     out.write.mode("overwrite").partitionBy("family").parquet(target)
     return out
+
+
+def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
+    """Overwrite ``path`` with ``df`` as CSV with a header.
+
+    ``single_file`` writes one file: the plan above stays parallel and only
+    the final write runs in one task, so use it for results of bounded size.
+    """
+    out = df.repartition(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
