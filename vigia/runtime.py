@@ -48,8 +48,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """Stable folder for a job's written tables, one per input folder."""
-    base = f"{shared_root(spark)}/vigia/{job}"
+    """Folder for a job's written tables: one per application, job and input folder.
+
+    Scoping by application means a rerun within the same application replaces
+    only what that application wrote, and a new application never removes
+    files an earlier run left behind.
+    """
+    base = f"{shared_root(spark)}/vigia/{spark.sparkContext.applicationId}/{job}"
     if source is None:
         return base
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
