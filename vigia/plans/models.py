@@ -235,3 +235,39 @@ def score_model_evaluation(spark: SparkSession, tables: str, k: int = 30) -> Dat
         F.lit(1).cast("long").alias("rows"), F.col("label").alias("actual"), F.col("prediction").alias("predicted"),
         (err * err).alias("mse"), err.alias("mae"), none.alias("mape"), none.alias("r2"))
     return m.unionByName(sums).unionByName(worst)
+
+
+def _mode_sql(c: str) -> str:
+    return (f"(SELECT {c} FROM p0 WHERE {c} IS NOT NULL GROUP BY {c} "
+            f"ORDER BY count(*) DESC, {c} COLLATE \"C\" LIMIT 1)")
+
+
+_CODE_SQL = "dense_rank() OVER (ORDER BY {c} COLLATE \"C\") - 1"
+
+# Independent SQL statement of the vehicle-theft features, for checks against DuckDB.
+PREPARE_VEHICLE_FEATURES_SQL = f"""
+WITH p0 AS (
+  SELECT NUM_BO, ANO_BO, DESCR_MARCA_VEICULO, DESCR_COR_VEICULO, DESCR_TIPO_VEICULO, BAIRRO,
+         TRY_CAST(replace(LATITUDE, ',', '.') AS DOUBLE) AS lat, TRY_CAST(replace(LONGITUDE, ',', '.') AS DOUBLE) AS lon
+  FROM incident_reports
+  WHERE split_part(SOURCE_FILE, '/', 1) = 'furto_veiculo' AND LONGITUDE IS NOT NULL
+    AND DESCR_MARCA_VEICULO IS NOT NULL AND DESCR_TIPO_VEICULO IS NOT NULL AND DESCR_COR_VEICULO IS NOT NULL),
+p AS (
+  SELECT NUM_BO, ANO_BO, lat, lon,
+         {', '.join(f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in VEHICLE_CATEGORIES)}
+  FROM p0 WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+c AS (
+  SELECT *, {', '.join(f"{_CODE_SQL.format(c=c)} AS k{i}" for i, c in enumerate(VEHICLE_CATEGORIES))},
+         (lat - avg(lat) OVER ()) / stddev_pop(lat) OVER () AS zlat, (lon - avg(lon) OVER ()) / stddev_pop(lon) OVER () AS zlon
+  FROM p),
+s AS (SELECT *, {', '.join(f"max(k{i}) OVER () AS n{i}" for i in range(len(VEHICLE_CATEGORIES)))} FROM c),
+o AS (SELECT *, 0 AS o0, n0 AS o1, n0 + n1 AS o2, n0 + n1 + n2 AS o3, n0 + n1 + n2 + n3 AS o4 FROM s)
+SELECT NUM_BO, ANO_BO, CAST(o4 + 2 AS INTEGER) AS size,
+       CAST(list_filter([{', '.join(f"CASE WHEN k{i} > 0 THEN o{i} + k{i} - 1 END" for i in range(4))},
+                         CASE WHEN zlat <> 0 THEN o4 END, CASE WHEN zlon <> 0 THEN o4 + 1 END],
+                        lambda x: x IS NOT NULL) AS INTEGER[]) AS indices,
+       list_filter([{', '.join(f"CASE WHEN k{i} > 0 THEN 1.0 END" for i in range(4))},
+                    CASE WHEN zlat <> 0 THEN zlat END, CASE WHEN zlon <> 0 THEN zlon END],
+                   lambda x: x IS NOT NULL) AS "values"
+FROM o
+"""
