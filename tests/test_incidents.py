@@ -92,3 +92,14 @@ def test_clean_table(spark, small):
     assert clean.count() == clean.select(*keys).distinct().count()
     latest = I.export_latest_years(spark, small)
     assert latest.where(~F.col("ANO").isin(2020, 2021, 2022)).count() == 0
+
+
+def test_dedupe_survivor_is_deterministic(spark):
+    from vigia.operators.cleaning import dedupe_by_key
+    # Two made-up rows of one report in one file: same key and landing, different person fields.
+    rows = [("k", "2020-01-01", "f", "MASCULINO", 30), ("k", "2020-01-01", "f", "FEMININO", 25),
+            ("k", "2021-01-01", "a", "X", 1)]
+    df = spark.createDataFrame(rows, "key string, LOADED_AT string, SOURCE_FILE string, SEXO string, IDADE int")
+    got = {tuple(dedupe_by_key(df.repartition(n), ["key"], ["LOADED_AT", "SOURCE_FILE"]).collect()[0])
+           for n in (1, 2, 3)}
+    assert got == {("k", "2020-01-01", "f", "FEMININO", 25)}

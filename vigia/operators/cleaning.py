@@ -97,12 +97,13 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def dedupe_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key (nulls equal), the survivor being the row smallest in ``order``.
 
-    Written as an aggregate with ``min_by``, so Spark combines duplicates on the
-    map side before the shuffle and a very frequent key never gathers its rows
-    in one task.
+    Written as an aggregate (``min`` of a struct led by the ordering columns),
+    so Spark combines duplicates on the map side before the shuffle and a very
+    frequent key never gathers its rows in one task.
     """
-    rest = [c for c in df.columns if c not in keys]
-    best = F.min_by(F.struct(*rest), F.struct(*order)).alias("_best")
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    # The whole row breaks ties in ``order``, so the survivor never depends on row arrival.
+    best = F.min(F.struct(*[F.col(c).alias(c) for c in order + rest])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
