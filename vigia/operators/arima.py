@@ -311,10 +311,11 @@ def _ols(X: np.ndarray, z: np.ndarray):
 
 
 def _adf_design(y: np.ndarray, lag: int, start: int):
+    """Regressors of Δy_t for t ≥ start: the lagged level, a constant and ``lag`` lagged differences."""
     dy = np.diff(y)
-    rows = range(start, len(dy))
-    X = [[y[t], 1.0] + [dy[t - j] for j in range(1, lag + 1)] for t in rows]
-    return np.array(X), dy[start:]
+    n = len(dy) - start
+    cols = [y[start:start + n], np.ones(n)] + [dy[start - j:start - j + n] for j in range(1, lag + 1)]
+    return np.column_stack(cols), dy[start:]
 
 
 def adf_series(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
@@ -327,7 +328,20 @@ def adf_series(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
     if maxlag < 0 or n < 10 or np.all(y == y[0]):
         return pd.DataFrame([(k0, n, None, None, None, None, None, None, "too_short" if n < 10 else "constant")],
                             columns=cols)
-    best = min(range(maxlag + 1), key=lambda p: _ols(*_adf_design(y, p, maxlag))[2])
+    # The candidate models are nested and share one sample, so one QR decomposition of the largest
+    # design gives every residual sum of squares: RSS_k = |z|² − |(Qᵀz)[:k]|².
+    X, z = _adf_design(y, maxlag, maxlag)
+    q, _ = np.linalg.qr(X)
+    proj = q.T @ z
+    nobs = len(z)
+    rss = float(z @ z) - np.cumsum(proj ** 2)
+
+    def aic(p: int) -> float:
+        k = p + 2
+        r = max(rss[k - 1], 1e-300)
+        return nobs * (math.log(2 * math.pi) + math.log(r / nobs) + 1) + 2 * k
+
+    best = min(range(maxlag + 1), key=aic)
     X, z = _adf_design(y, best, best)
     coef, ssr, _, nobs, k = _ols(X, z)
     sigma2 = ssr / (nobs - k)
