@@ -66,9 +66,14 @@ def _inverse_ma(w: np.ndarray, theta: float, lag: int = 1) -> np.ndarray:
     w = np.asarray(w, dtype=float)
     if theta == 0.0 or len(w) == 0:
         return w.copy()
-    taps = min(len(w) // lag + 1, int(np.ceil(np.log(1e-12) / np.log(min(abs(theta), 0.999999)))) + 1)
-    h = np.zeros((taps - 1) * lag + 1)
-    h[::lag] = (-theta) ** np.arange(taps)
+    if lag > 1:
+        # The lag-L recursion runs separately on the L interleaved subsequences t ≡ r (mod L).
+        u = np.empty_like(w)
+        for r in range(min(lag, len(w))):
+            u[r::lag] = _inverse_ma(w[r::lag], theta, 1)
+        return u
+    taps = min(len(w), int(np.ceil(np.log(1e-12) / np.log(min(abs(theta), 0.999999)))) + 1)
+    h = (-theta) ** np.arange(taps)
     return np.convolve(w, h)[:len(w)]
 
 
