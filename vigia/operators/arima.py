@@ -67,11 +67,15 @@ def _inverse_ma(w: np.ndarray, theta: float, lag: int = 1) -> np.ndarray:
     if theta == 0.0 or len(w) == 0:
         return w.copy()
     if lag > 1:
-        # The lag-L recursion runs separately on the L interleaved subsequences t ≡ r (mod L).
-        u = np.empty_like(w)
-        for r in range(min(lag, len(w))):
-            u[r::lag] = _inverse_ma(w[r::lag], theta, 1)
-        return u
+        # The lag-L recursion runs separately on the L interleaved subsequences t ≡ r (mod L): lay the
+        # series out as (blocks × L) and apply the lower-triangular Toeplitz matrix of (−θ)^k to all at once.
+        n = len(w)
+        blocks = -(-n // lag)
+        grid = np.zeros(blocks * lag)
+        grid[:n] = w
+        k = np.subtract.outer(np.arange(blocks), np.arange(blocks))
+        toeplitz = np.where(k >= 0, (-theta) ** np.maximum(k, 0), 0.0)
+        return (toeplitz @ grid.reshape(blocks, lag)).ravel()[:n]
     taps = min(len(w), int(np.ceil(np.log(1e-12) / np.log(min(abs(theta), 0.999999)))) + 1)
     h = (-theta) ** np.arange(taps)
     return np.convolve(w, h)[:len(w)]
