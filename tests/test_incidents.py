@@ -72,7 +72,7 @@ def test_overview_and_nulls(spark, odd):
 
 def test_describe_categorical(spark, odd):
     got = {r.column: r for r in PF.describe_categorical(spark, odd).collect()}
-    for c in ["CIDADE", "SEXO", "PARENTESCO" if False else "NATUREZAVINCULADA"]:
+    for c in ["CIDADE", "SEXO", "NATUREZAVINCULADA"]:
         _, rows = duck(f"SELECT count({c}), count(DISTINCT {c}) FROM incident_reports", odd)
         assert (got[c]["count"], got[c]["unique"]) == rows[0]
 
