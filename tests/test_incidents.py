@@ -103,3 +103,14 @@ def test_dedupe_survivor_is_deterministic(spark):
     got = {tuple(dedupe_by_key(df.repartition(n), ["key"], ["LOADED_AT", "SOURCE_FILE"]).collect()[0])
            for n in (1, 2, 3)}
     assert got == {("k", "2020-01-01", "f", "FEMININO", 25)}
+
+
+def test_nan_to_null(spark):
+    import math
+
+    from vigia.operators.cleaning import nan_to_null
+    # Made-up values: text spelling NaN, a float NaN, and ordinary values that must survive.
+    df = spark.createDataFrame([("NaN", float("nan"), "RUA A"), ("12", 1.5, None)], "t string, x double, s string")
+    got = [tuple(r) for r in nan_to_null(df).collect()]
+    assert got == [(None, None, "RUA A"), ("12", 1.5, None)]
+    assert not any(isinstance(v, float) and math.isnan(v) for r in got for v in r)

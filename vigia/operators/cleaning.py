@@ -88,9 +88,15 @@ def place_abbreviations(df: DataFrame) -> DataFrame:
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """No float column keeps a NaN: it becomes null."""
-    cols = {f.name: F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType))
-            for f in df.schema.fields if f.dataType.typeName() in ("float", "double")}
+    """No column other than dates keeps a NaN: float NaN and text that reads as NaN become null."""
+    cols = {}
+    for f in df.schema.fields:
+        kind = f.dataType.typeName()
+        if kind in ("float", "double"):
+            cols[f.name] = F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType))
+        elif kind == "string":
+            # isnan of a null (text that is not a number) is false, so such values are kept.
+            cols[f.name] = F.when(~F.isnan(F.col(f.name).try_cast("double")), F.col(f.name))
     return df.withColumns(cols)
 
 
