@@ -16,7 +16,7 @@ from vigia.functions import text as X
 from vigia.functions.sql_text import day_first_sql
 from vigia.functions.vehicle import canonical_make, make_and_model
 from vigia.operators import cleaning as C
-from vigia.runtime import output_dir, read_table, write_table
+from vigia.runtime import fresh_dir, read_table, write_table
 from vigia.sources.landing import export_csv
 
 
@@ -103,7 +103,7 @@ def dedupe_incidents(spark: SparkSession, tables: str) -> DataFrame:
 def clean_incident_exports(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaning job: the deduplicated 42-column clean table, written partitioned by incident year."""
     clean = C.clean_incidents(_reports(spark, tables))
-    return write_table(clean, output_dir(spark, "clean_incidents", tables), partition_by=["ANO"])
+    return write_table(clean, fresh_dir(spark, "clean_incidents"), partition_by=["ANO"])
 
 
 def export_latest_years(spark: SparkSession, tables: str, years: tuple[int, ...] = (2020, 2021, 2022)) -> DataFrame:
@@ -114,7 +114,7 @@ def export_latest_years(spark: SparkSession, tables: str, years: tuple[int, ...]
     """
     clean = clean_incident_exports(spark, tables)
     latest = clean.where(F.col("ANO").isin(*years))
-    path = output_dir(spark, "latest_years_csv", tables)
+    path = fresh_dir(spark, "latest_years_csv")
     export_csv(latest, path, single_file=True)
     return spark.read.option("header", True).schema(latest.schema).csv(path)
 

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from vigia.functions.dates import day_first_date
 
-from vigia.runtime import output_dir, read_table
+from vigia.runtime import fresh_dir, read_table
 from vigia.sources.landing import consolidate_families, export_period, land_periods
 
 
 def land_export_period(spark: SparkSession, tables: str) -> DataFrame:
     """Land every raw row into its export-period partition; returns rows per period."""
-    return land_periods(read_table(spark, tables, "incident_reports"), output_dir(spark, "landed", tables))
+    return land_periods(read_table(spark, tables, "incident_reports"), fresh_dir(spark, "landed"))
 
 
 def consolidate_exports(spark: SparkSession, tables: str) -> DataFrame:
     """All export rows with dataset and family, written as one consolidated dataset per family."""
     return consolidate_families(read_table(spark, tables, "incident_reports"),
-                                output_dir(spark, "consolidated", tables))
+                                fresh_dir(spark, "consolidated"))
 
 
 def reporting_delay(spark: SparkSession, tables: str) -> DataFrame:

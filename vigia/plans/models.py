@@ -17,7 +17,7 @@ from vigia.functions.numbers import decimal_comma
 from vigia.operators import models as MO
 from vigia.plans.forecasting import daily_incident_counts
 from vigia.plans.scoring import scored_with_hour
-from vigia.runtime import output_dir, read_table, write_table
+from vigia.runtime import fresh_dir, output_dir, read_table, write_table
 
 VEHICLE_CATEGORIES = ["DESCR_MARCA_VEICULO", "DESCR_COR_VEICULO", "DESCR_TIPO_VEICULO", "BAIRRO"]
 
@@ -49,7 +49,7 @@ def _labeled_points(spark: SparkSession, tables: str, k: int = 10, seed: int = 0
         if best is None or cost < best[0]:
             best = (cost, model)
     labeled = best[1].transform(feats).select("NUM_BO", "ANO_BO", "lat", "lon", F.col("prediction").alias("cluster"))
-    out = write_table(labeled, output_dir(spark, "geo_cluster_labels", tables))
+    out = write_table(labeled, fresh_dir(spark, "geo_cluster_labels"))
     feats.unpersist()
     return out
 
@@ -196,7 +196,7 @@ def tune_score_tree(spark: SparkSession, tables: str, folds: int = 5, seed: int
     out.withColumn("best", F.lit(False)).join(best.select("max_depth", "min_leaf", F.lit(True).alias("_b")),
                                               ["max_depth", "min_leaf"], "left").select(
         "max_depth", "min_leaf", "mean_r2", "mean_fit_seconds", F.coalesce("_b", F.lit(False)).alias("best")
-    ).write.mode("overwrite").parquet(output_dir(spark, "score_tree_tuning", tables))
+    ).write.mode("overwrite").parquet(fresh_dir(spark, "score_tree_tuning"))
     return out
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigia.functions.text import expand_saint_city, expand_saint_name
 from vigia.operators import places as PL
 from vigia.operators.relational import group_row_number
-from vigia.runtime import materialize, output_dir, read_table, write_table
+from vigia.runtime import materialize, fresh_dir, read_table, write_table
 
 LOCATION_QUERY = "struct<city:string, neighborhood:string, zip_code:string>"
 
@@ -26,7 +26,7 @@ def build_postal_bridge(spark: SparkSession, tables: str) -> DataFrame:
         expand_saint_city("cidade").alias("cidade"), expand_saint_name("bairro").alias("bairro"),
         F.col("neighborhood_code").cast("int").alias("neighborhood_code")).distinct()
     bridge = places.join(postal, ["cidade", "bairro"]).select("neighborhood_code", "cep").distinct()
-    return write_table(bridge, output_dir(spark, "postal_bridge", tables))
+    return write_table(bridge, fresh_dir(spark, "postal_bridge"))
 
 
 def find_postal_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vigia.functions.sql_text import day_first_sql, decimal_comma_sql, hour_sql, minute_sql, place_key_sql
 from vigia.operators import scoring as S
 from vigia.operators.relational import dense_codes
-from vigia.runtime import output_dir, read_table, write_table
+from vigia.runtime import fresh_dir, read_table, write_table
 
 INCIDENT_COLUMNS = ["DATAOCORRENCIA", "HORAOCORRENCIA", "CIDADE", "BAIRRO", "LOGRADOURO"]
 
@@ -27,7 +27,7 @@ def _scored(spark: SparkSession, tables: str, street: bool) -> DataFrame:
     reports = read_table(spark, tables, "incident_reports").select(*INCIDENT_COLUMNS)
     scored = S.frequency_points(reports, read_indicators(spark, tables), street=street)
     grain = "street" if street else "neighborhood"
-    return write_table(scored, output_dir(spark, f"scored_{grain}", tables))
+    return write_table(scored, fresh_dir(spark, f"scored_{grain}"))
 
 
 def scored_with_hour(spark: SparkSession, tables: str, street: bool = True) -> DataFrame:
@@ -78,7 +78,7 @@ def location_dimension(street_rows: DataFrame) -> DataFrame:
 def build_location_dimension(spark: SparkSession, tables: str) -> DataFrame:
     """Place dictionary of scored streets, saved next to the models that use it."""
     dim = location_dimension(frequency_points_street(spark, tables))
-    return write_table(dim, output_dir(spark, "location_dimension", tables))
+    return write_table(dim, fresh_dir(spark, "location_dimension"))
 
 
 def encode_scored_incidents(spark: SparkSession, tables: str) -> DataFrame:

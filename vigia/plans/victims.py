@@ -9,7 +9,7 @@ from vigia.functions.numbers import integer_text
 from vigia.functions.text import recode_containing
 from vigia.operators.filters import filter_nonzero_coordinates
 from vigia.operators.relational import top_k_per_group, union_all_by_name
-from vigia.runtime import materialize, output_dir, read_table, write_table
+from vigia.runtime import materialize, fresh_dir, read_table, write_table
 
 # Spelling variants merged by fragment: place type and skin color.
 PLACE_TYPE_RULES = [("Via p", "Via pública")]
@@ -41,7 +41,7 @@ def typed_victims(victims: DataFrame) -> DataFrame:
 def clean_victim_records(spark: SparkSession, tables: str) -> DataFrame:
     """The typed victim table, stacked from both datasets and written below the shared folder."""
     typed = typed_victims(stack_sheets(_victims(spark, tables)))
-    return write_table(typed, output_dir(spark, "victims", tables))
+    return write_table(typed, fresh_dir(spark, "victims"))
 
 
 def _bin_of(age, lo, w):

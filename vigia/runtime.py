@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import threading
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,11 @@ def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return f"{base}/{tag}"
 
 
+def fresh_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one call of a job, so that no later call touches the tables its result reads."""
+    return f"{shared_root(spark)}/vigia/{spark.sparkContext.applicationId}/{job}/{uuid.uuid4().hex}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers of the session, once per context.
 
