@@ -121,7 +121,7 @@ def without_runs(min_words: int):
     return F.pandas_udf(remove, "text string, n_sentences long, n_removed long")
 
 
-def drop_repeated_spans(docs: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, ``n_sentences``, ``n_removed`` and ``repeats`` per document.
 
     Of each run of sentences that several documents have, the document with the
