@@ -4,94 +4,103 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import free_name, hash_words, mix64, split_words, text_slices
+from vigia.llm.batches import hash_words, mix64, text_slices
 from vigia.runtime import fresh_dir, ship_package, write_table
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])(?=\s)|(?<=\n)")
+_SENTENCE_END = re.compile(rb"(?<=[.!?])(?=[\x20\x09-\x0D])|(?<=\n)")
+_WORDS = re.compile(rb"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++|[\x20\x09-\x0D]++")
+_BASE = 0x9E3779B97F4A7C15
 
 
-def sentences(text: str, max_words: int = 30) -> list[str]:
-    """Cut a text after each full stop, question or exclamation mark and line end; joined, the parts give the text.
+def sentences(text: str, max_words: int = 30) -> list[bytes]:
+    """Cut a text after each full stop, question or exclamation mark and line end; joined, the parts give its UTF-8.
 
     Longer sentences are cut after every ``max_words`` words, so that text
     without punctuation has sentences as well.
     """
-    out = []
-    for part in _SENTENCE_END.split(text):
-        if part.count(" ") < max_words:
+    out: list[bytes] = []
+    for part in _SENTENCE_END.split(text.encode("utf-8", "replace")):
+        if part.count(b" ") < max_words:
             out.append(part)
         else:
-            words = re.findall(r"\s*+\S++|\s++", part)
-            out += ["".join(words[i:i + max_words]) for i in range(0, len(words), max_words)]
-    return [x for x in out if x]
+            words = _WORDS.findall(part)
+            out += [b"".join(words[i:i + max_words]) for i in range(0, len(words), max_words)]
+    return out
 
 
-def sentence_runs(texts: list[str], min_words: int) -> list[tuple[list[str], np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text its sentences and, for each run, the first sentence, the end and the hash.
+class SentenceRuns:
+    """The sentences of some texts and their hashed runs, all texts in the same arrays.
 
     A run has two sentences or more and at least ``min_words`` words. From each
     sentence on, the shortest run counts, and the shortest one up to each
     sentence: so the runs of a passage cover it wholly, wherever it stands.
+    ``text``, ``first``, ``last`` and ``value`` give each run's text, its first
+    and last sentence and its hash. Case and white space don't change a hash.
     """
-    parts = [sentences(t) for t in texts]
-    words = [[split_words(s) for s in p] for p in parts]
-    flat = hash_words([w.lower() for p in words for s in p for w in s]) if any(map(len, parts)) else np.empty(0, np.uint64)
-    out, at = [], 0
-    for p, per_sentence in zip(parts, words, strict=True):
-        ends = np.concatenate([[0], np.cumsum([len(s) for s in per_sentence])]).astype(np.int64)
-        own = flat[at:at + ends[-1]]
-        at += ends[-1]
-        # A run's hash comes from sums of word hashes weighted by powers of an odd number, so each run costs the same.
-        power = np.full(len(own) + 1, 0x9E3779B97F4A7C15, dtype=np.uint64)
-        power[0] = 1
-        power = np.cumprod(power, dtype=np.uint64)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(own) * power[:-1], dtype=np.uint64)])
-        starts = np.flatnonzero(np.diff(ends) > 0)
-        if not len(starts):
-            out.append((p, starts, starts, np.empty(0, np.uint64)))
-            continue
-        ahead = np.searchsorted(ends, ends[starts] + min_words)
-        following = np.append(starts[1:], len(p))
-        forward = np.stack([starts, np.maximum(ahead, following + 1)], axis=1)
-        behind = np.searchsorted(ends, ends[starts + 1] - min_words, side="right") - 1
-        previous = np.append(-1, starts[:-1])
-        backward = np.stack([np.minimum(behind, previous), starts + 1], axis=1)
-        runs = np.concatenate([forward, backward])
-        runs = runs[(runs[:, 0] >= 0) & (runs[:, 1] <= len(p))]
-        # Sentences without words at either end don't belong to a run.
-        runs[:, 0] = starts[np.searchsorted(starts, runs[:, 0])]
-        runs[:, 1] = starts[np.searchsorted(starts, runs[:, 1]) - 1] + 1
-        runs = np.unique(runs, axis=0)
-        first, end = ends[runs[:, 0]], ends[runs[:, 1]]
-        runs, first, end = (x[end - first >= min_words] for x in (runs, first, end))
-        # Shifting all runs to one common power makes equal runs equal wherever they stand.
-        value = (sums[end] - sums[first]) * _inverse_powers(power, first)
-        out.append((p, runs[:, 0], runs[:, 1], mix64(value ^ mix64((end - first).astype(np.uint64)))))
-    return out
-
 
-def _inverse_powers(power: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Inverses modulo 2**64 of the odd numbers ``power[at]``, by Newton's iteration."""
-    x = power[at]
-    inverse = x.copy()
-    for _ in range(5):
-        inverse = inverse * (np.uint64(2) - x * inverse)
-    return inverse
+    def __init__(self, texts: list[str], min_words: int):
+        lists = [sentences(t) for t in texts]
+        self.parts = list(chain.from_iterable(lists))
+        #: Where the sentences of each text start in ``parts``.
+        self.bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
+        words = [p.lower().split() for p in self.parts]
+        counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        hashes = mix64(hash_words(list(chain.from_iterable(words)))) if counts.sum() else np.empty(0, np.uint64)
+        real = np.flatnonzero(counts)
+        owner = np.repeat(np.arange(len(texts)), np.diff(self.bounds))[real]
+        end = np.cumsum(counts[real])
+        start = end - counts[real]
+        here = np.arange(len(real))
+        ahead = np.maximum(np.searchsorted(end, start + min_words), here + 1)
+        behind = np.minimum(np.searchsorted(start, end - min_words, side="right") - 1, here - 1)
+        first, last = np.concatenate([here, behind]), np.concatenate([ahead, here])
+        inside = (first >= 0) & (last < len(real))
+        first, last = first[inside], last[inside]
+        same = owner[first] == owner[last]
+        runs = np.unique(first[same] * max(len(real), 1) + last[same])
+        first, last = runs // max(len(real), 1), runs % max(len(real), 1)
+        # A run's hash is a polynomial in its words' hashes, from running sums that are shifted to its start.
+        powers = [np.concatenate([np.ones(1, np.uint64), np.full(len(hashes), x, np.uint64)]).cumprod(dtype=np.uint64)
+                  for x in (_BASE, pow(_BASE, -1, 2**64))]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[0][:-1], dtype=np.uint64)])
+        a, b = start[first], end[last]
+        self.value = mix64((sums[b] - sums[a]) * powers[1][a] ^ mix64((b - a).astype(np.uint64)))
+        self.text, self.first, self.last = owner[first], real[first], real[last]
+        order = np.lexsort((self.first, self.value, self.text))
+        self.again = np.zeros(len(order), dtype=bool)
+        #: Marks runs that stand earlier in the same text.
+        self.again[order[1:]] = (self.value[order[1:]] == self.value[order[:-1]]) & (self.text[order[1:]] == self.text[order[:-1]])
+
+    def without(self, gone: np.ndarray) -> list[tuple[str, int]]:
+        """Each text without the sentences of the marked runs, and how many these are."""
+        cover = np.zeros(len(self.parts) + 1, dtype=np.int64)
+        np.add.at(cover, self.first[gone], 1)
+        np.add.at(cover, self.last[gone] + 1, -1)
+        drop = np.cumsum(cover[:-1]) > 0
+        return [(b"".join(p for p, d in zip(self.parts[a:b], drop[a:b], strict=True) if not d).decode(), int(drop[a:b].sum()))
+                for a, b in zip(self.bounds[:-1], self.bounds[1:], strict=True)]
 
 
 def run_hashes(min_words: int):
-    """A column function from a text to the distinct hashes of its sentence runs."""
+    """A column function from a text to the hashes of its runs, as even numbers.
+
+    A run that the text repeats also gives the odd number after its hash.
+    """
 
     def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             for texts in text_slices(batch):
-                yield pd.Series([np.unique(h).view(np.int64) for _, _, _, h in sentence_runs(texts, min_words)], dtype=object)
+                runs = SentenceRuns(texts, min_words)
+                value = (runs.value & np.uint64(2**64 - 2) | runs.again.astype(np.uint64)).view(np.int64)
+                parts = np.split(value, np.searchsorted(runs.text, np.arange(1, len(texts))))
+                yield pd.Series([np.unique(x) for x in parts], dtype=object)
 
     return F.pandas_udf(hashes, "array<long>")
 
@@ -103,26 +112,20 @@ def without_runs(min_words: int):
         for batch, known in batches:
             rows, at = [], 0
             for texts in text_slices(batch):
-                for parts, first, end, value in sentence_runs(texts, min_words):
-                    gone = known.iloc[at]
-                    at += 1
-                    order = np.lexsort((first, value))
-                    again = np.zeros(len(value), dtype=bool)
-                    again[order[1:]] = value[order[1:]] == value[order[:-1]]
-                    if gone is not None and len(gone):
-                        again |= np.isin(value, np.asarray(gone, dtype=np.int64).view(np.uint64))
-                    cover = np.zeros(len(parts) + 1, dtype=np.int64)
-                    np.add.at(cover, first[again], 1)
-                    np.add.at(cover, end[again], -1)
-                    drop = np.cumsum(cover[:-1]) > 0
-                    rows.append(("".join(p for p, d in zip(parts, drop, strict=True) if not d), len(parts), int(drop.sum())))
-            yield pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed"])
-
-    return F.pandas_udf(remove, "text string, n_sentences long, n_removed long")
+                runs, gone = SentenceRuns(texts, min_words), [x for x in known.iloc[at:at + len(texts)]]
+                at += len(texts)
+                value, mark = (runs.value & np.uint64(2**64 - 2)).view(np.int64), runs.again.copy()
+                for k, (a, b) in enumerate(pairwise(np.searchsorted(runs.text, np.arange(len(texts) + 1)))):
+                    if gone[k] is not None and len(gone[k]):
+                        mark[a:b] |= np.isin(value[a:b], gone[k])
+                rows += runs.without(mark)
+            yield pd.DataFrame(rows, columns=["text", "n_removed"])
+
+    return F.pandas_udf(remove, "text string, n_removed long")
 
 
 def drop_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` without repeated passages, ``n_sentences``, ``n_removed`` and ``repeats`` per document.
+    """``doc_id``, ``text`` without repeated passages, ``n_removed`` (sentences) and ``repeats`` per document.
 
     Of each run of sentences that several documents have, the document with the
     smallest id keeps its sentences, and all others lose them; ``repeats`` lists
@@ -138,14 +141,18 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "doc
     ship_package(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     order = F.coalesce(F.col("id"), F.lit(2**63 - 1))
-    runs = docs.select(order.alias("id"), F.explode(run_hashes(min_words)("text")).alias("run"))
-    shared = runs.groupBy("run").agg(F.min("id").alias("keeper"), F.max("id").alias("last")).where("keeper < last")
-    shared = write_table(shared.select("run", "keeper"), fresh_dir(spark, "shared_runs"))
-    lost = runs.join(shared, "run").where("id > keeper").groupBy("id").agg(
-        F.collect_set("run").alias("runs"), F.array_sort(F.collect_set("keeper")).alias("repeats"))
-    keyed = docs.withColumn("order", order)
-    joined = keyed.join(lost.withColumnRenamed("id", "order"), "order", "left")
-    name = free_name(docs, "left")
-    left = joined.select("id", F.coalesce("repeats", F.array().cast("array<long>")).alias("repeats"),
-                         without_runs(min_words)("text", "runs").alias(name))
-    return left.select(F.col("id").alias(id_col), f"{name}.*", "repeats")
+    mark = docs.select(order.alias("id"), F.explode(run_hashes(min_words)("text")).alias("mark"))
+    again = F.col("mark").bitwiseAND(F.lit(1))
+    runs = mark.select("id", (F.col("mark") - again).alias("run"), again.alias("again"))
+    shared = runs.groupBy("run").agg(F.min("id").alias("keeper"), F.max("id").alias("last"), F.max("again").alias("again"))
+    shared = write_table(shared.where("keeper < last or again = 1").select("run", "keeper"), fresh_dir(spark, "shared_runs"))
+    lost = runs.join(shared, "run").where("id > keeper or again = 1").groupBy(F.col("id").alias("order")).agg(
+        F.collect_set(F.expr("if(id > keeper, run, null)")).alias("runs"),
+        F.array_sort(F.collect_set(F.expr("if(id > keeper, keeper, null)"))).alias("repeats"))
+    joined = docs.withColumn("order", order).join(lost, "order", "left")
+    # Only texts that lose something go through Python again.
+    left = joined.withColumn("left", without_runs(min_words)(F.when(F.col("runs").isNotNull(), F.col("text")), F.col("runs")))
+    touched = F.col("runs").isNotNull()
+    return left.select(F.col("id").alias(id_col), F.when(touched, F.col("left.text")).otherwise(F.col("text")).alias("text"),
+                       F.when(touched, F.col("left.n_removed")).otherwise(0).alias("n_removed"),
+                       F.coalesce("repeats", F.array().cast("array<long>")).alias("repeats"))
