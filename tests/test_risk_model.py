@@ -20,10 +20,14 @@ def test_learns_planted_signal(spark):
     rows = spark.createDataFrame([(int(c), [float(v) for v in xs], float(t), s)
                                   for c, xs, t, s in zip(codes, x, y, split)],
                                  "code int, x array<double>, y double, split string").repartition(4).persist()
-    params = NN.init_params(20, 42)
-    for epoch in range(1, 16):
-        params = NN.train_epoch(rows.where(F.col("split") == "train"), params, epoch, 50, 42)
-    err = {r.split: r.mae for r in NN.evaluate(rows, params).collect()}
+    train, fits = rows.where(F.col("split") == "train"), []
+    for parts in (1, 5):
+        weights, adam = NN.flatten(NN.init_params(20, 42)), NN.Adam(len(NN.flatten(NN.init_params(20))), 0.05)
+        for _ in range(25):
+            weights = adam.step(weights, NN.gradient(train.repartition(parts), NN.unflatten(weights, 20)) / 3200)
+        fits.append(weights)
+    assert np.allclose(*fits, atol=1e-3)
+    err = {r.split: r.mae for r in NN.evaluate(rows, NN.unflatten(fits[0], 20)).collect()}
     baseline = float(np.mean(np.abs(y[split == "val"] - y[split == "train"].mean())))
     assert err["val"] < 0.5 * baseline
 
@@ -39,7 +43,7 @@ def test_training_and_scoring(spark, small):
     assert [h.epoch for h in hist] == list(range(1, 11))
     assert all(0 <= h.val_mae <= 1 and h.val_mse >= 0 for h in hist)
     scored = RM.score_requests(spark, small).collect()
-    assert {r.status for r in scored} <= {"ok", "invalid", "not_found"}
+    assert {r.status for r in scored} <= {"ok", "invalid", "not_found", "not_in_model"}
     for r in scored:
         if r.status == "ok":
             arrays = r.axes or r.records

@@ -11,8 +11,12 @@ def _col(c: Column | str) -> Column:
 
 
 def decimal_comma(c: Column | str) -> Column:
-    """Text with a comma as decimal mark to double (``-23,55`` is -23.55); anything else gives null."""
-    return F.replace(_col(c), F.lit(","), F.lit(".")).try_cast("double")
+    """Text with a comma as decimal mark to double (``-23,55`` is -23.55); anything else gives null.
+
+    A cast alone would also take ``12d``, ``NaN`` and ``Infinity`` for numbers.
+    """
+    x = F.trim(F.replace(_col(c), F.lit(","), F.lit(".")))
+    return F.when(x.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), x.try_cast("double"))
 
 
 def digits_long(c: Column | str) -> Column:

@@ -18,15 +18,14 @@ def _col(c: Column | str) -> Column:
 
 
 def _nfkd_tables() -> tuple[str, str, list[tuple[str, str]]]:
-    """Translate table for compatibility decomposition followed by ASCII filtering.
+    """Tables for compatibility decomposition followed by ASCII filtering.
 
-    Characters of the Basic Multilingual Plane whose NFKD form keeps exactly one
-    ASCII character map to it; those keeping several are returned separately
-    when they belong to the Latin and ligature blocks. Everything else that is
-    not ASCII is deleted afterwards by :func:`fold_ascii`.
+    Characters whose NFKD form keeps exactly one ASCII character map to it in a
+    translate table; those that keep several, such as ``™``, are returned
+    separately. Everything else that is not ASCII is deleted by :func:`fold_ascii`.
     """
     src, dst, multi = [], [], []
-    for cp in range(0x80, 0x10000):
+    for cp in range(0x80, 0x110000):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
@@ -34,7 +33,7 @@ def _nfkd_tables() -> tuple[str, str, list[tuple[str, str]]]:
         if len(kept) == 1:
             src.append(ch)
             dst.append(kept)
-        elif len(kept) > 1 and (cp < 0x250 or 0xFB00 <= cp <= 0xFB06):
+        elif kept:
             multi.append((ch, kept))
     return "".join(src), "".join(dst), multi
 
@@ -50,12 +49,13 @@ def fold_ascii(c: Column | str) -> Column:
     forms agree, so this one expression serves data and search terms alike.
     """
     x = _col(c)
-    out = x
-    for ch, rep in _NFKD_MULTI:
-        out = F.replace(out, F.lit(ch), F.lit(rep))
-    out = F.regexp_replace(F.translate(out, _NFKD_SRC, _NFKD_DST), r"[^\x00-\x7F]", "")
+    out = F.translate(x, _NFKD_SRC, _NFKD_DST)
+    several = F.str_to_map(F.lit("\x01".join(f"{ch}\x02{rep}" for ch, rep in _NFKD_MULTI)), F.lit("\x01"), F.lit("\x02"))
+    # Few texts hold characters without a single counterpart; only those are looked up one by one.
+    rest = F.array_join(F.transform(F.regexp_extract_all(out, F.lit("(?s)."), F.lit(0)), lambda ch: F.when(
+        F.octet_length(ch) == 1, ch).otherwise(F.coalesce(F.try_element_at(several, ch), F.lit("")))), "")
     # Pure ASCII text (one byte per character) is already folded: skip the table work for it.
-    return F.when(F.length(x) == F.octet_length(x), x).otherwise(out)
+    return F.when(F.length(x) == F.octet_length(x), x).when(F.length(out) == F.octet_length(out), out).otherwise(rest)
 
 
 def fold_ascii_canonical(c: Column | str) -> Column:

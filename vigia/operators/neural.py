@@ -4,11 +4,10 @@ The model maps a neighborhood code to a 5-wide learned embedding, joins it
 with 7 standardized date features, and passes both through 32 ReLU units to
 one sigmoid output, trained on mean absolute error with Adam.
 
-Training mixes parameters (McDonald, Hall and Mann 2010): each epoch the
-current weights are broadcast, every partition runs mini-batch Adam over its
-own rows in ``mapInPandas``, and a Spark aggregate averages the results,
-weighting dense weights by rows and each embedding row by the rows that
-touched it. Only the model (its size bounded by the code dictionary) ever
+Each step sums the gradient over all rows in Spark: every partition adds up its
+own in ``mapInPandas``, an aggregate adds up the partitions, and the driver
+moves the weights with Adam. So the fit is the same for any number of
+partitions. Only the model (its size bounded by the code dictionary) ever
 reaches the driver.
 """
 
@@ -25,8 +24,8 @@ HIDDEN = 32
 DATE_FEATURES = ["estacao", "ano", "mes_sin", "mes_cos", "dia_sin", "dia_cos", "periodo"]
 
 
-def init_params(num_codes: int, seed: int = 42) -> dict[str, np.ndarray]:
-    """Uniform(±0.05) embeddings, Glorot-uniform dense kernels and zero biases."""
+def init_params(num_codes: int, seed: int = 42, level: float = 0.5) -> dict[str, np.ndarray]:
+    """Uniform(±0.05) embeddings, Glorot-uniform dense kernels; the output starts around ``level``."""
     rng = np.random.default_rng(seed)
     fan_in = EMBED + len(DATE_FEATURES)
 
@@ -35,7 +34,7 @@ def init_params(num_codes: int, seed: int = 42) -> dict[str, np.ndarray]:
         return rng.uniform(-lim, lim, size=(a, b))
 
     return {"E": rng.uniform(-0.05, 0.05, size=(num_codes, EMBED)), "W1": glorot(fan_in, HIDDEN),
-            "b1": np.zeros(HIDDEN), "W2": glorot(HIDDEN, 1), "b2": np.zeros(1)}
+            "b1": np.zeros(HIDDEN), "W2": glorot(HIDDEN, 1) * 0.1, "b2": np.full(1, np.log(level / (1 - level)))}
 
 
 def forward(p: dict[str, np.ndarray], codes: np.ndarray, x: np.ndarray):
@@ -65,35 +64,6 @@ def _grads(p, codes, x, y):
     return g, dh[:, :EMBED]
 
 
-def local_epoch(p: dict[str, np.ndarray], codes: np.ndarray, x: np.ndarray, y: np.ndarray, batch: int,
-                seed: int, lr: float = 0.001, b1: float = 0.9, b2: float = 0.999, eps: float = 1e-7):
-    """One pass of mini-batch Adam over local rows; returns new weights and per-code row counts."""
-    p = {k: v.copy() for k, v in p.items()}
-    m = {k: np.zeros_like(v) for k, v in p.items()}
-    v = {k: np.zeros_like(v) for k, v in p.items()}
-    order = np.random.default_rng(seed).permutation(len(y))
-    t = 0
-    for s in range(0, len(y), batch):
-        idx = order[s:s + batch]
-        g, demb = _grads(p, codes[idx], x[idx], y[idx])
-        gE = np.zeros_like(p["E"])
-        np.add.at(gE, codes[idx], demb)
-        g["E"] = gE
-        t += 1
-        for k in p:
-            m[k] = b1 * m[k] + (1 - b1) * g[k]
-            v[k] = b2 * v[k] + (1 - b2) * g[k] ** 2
-            step = lr * (m[k] / (1 - b1 ** t)) / (np.sqrt(v[k] / (1 - b2 ** t)) + eps)
-            if k == "E":
-                touched = np.zeros(len(p["E"]), dtype=bool)
-                touched[codes[idx]] = True
-                p[k][touched] -= step[touched]
-            else:
-                p[k] -= step
-    counts = np.bincount(codes, minlength=len(p["E"]))
-    return p, counts
-
-
 def flatten(p: dict[str, np.ndarray]) -> np.ndarray:
     return np.concatenate([p[k].ravel() for k in ("W1", "b1", "W2", "b2", "E")])
 
@@ -115,38 +85,42 @@ def dense_size() -> int:
     return fan_in * HIDDEN + HIDDEN + HIDDEN + 1
 
 
-def train_epoch(rows: DataFrame, params: dict[str, np.ndarray], epoch: int, batch: int, seed: int) -> dict:
-    """One data-parallel epoch: local Adam per partition, then a weighted average by a Spark aggregate."""
-    num_codes = len(params["E"])
-    ndense = dense_size()
+def gradient(rows: DataFrame, params: dict[str, np.ndarray]) -> np.ndarray:
+    """Gradient of the summed absolute error over all rows, as one flat vector in the order of :func:`flatten`."""
+    num_codes, ndense = len(params["E"]), dense_size()
     shared = rows.sparkSession.sparkContext.broadcast(params)
 
     def run(batches):
-        # A partition's rows arrive in Arrow batches; train over all of them as one local epoch.
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if frames:
-            pdf = pd.concat(frames, ignore_index=True)
+        total, touched = np.zeros(ndense + num_codes * EMBED), np.zeros(num_codes, dtype=bool)
+        for pdf in batches:
             codes = pdf["code"].to_numpy(dtype=np.int64)
-            x = np.stack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            new, counts = local_epoch(shared.value, codes, x, y, batch,
-                                      seed * 1000 + epoch + int(pdf["_part"].iloc[0]))
-            flat = flatten(new)
-            n = float(len(y))
-            dense_ids = np.arange(ndense)
-            used = np.nonzero(counts)[0]
-            emb_ids = (ndense + used[:, None] * EMBED + np.arange(EMBED)[None, :]).ravel()
-            emb_w = np.repeat(counts[used].astype(float), EMBED)
-            ids = np.concatenate([dense_ids, emb_ids])
-            w = np.concatenate([np.full(ndense, n), emb_w])
-            yield pd.DataFrame({"pid": ids, "wv": flat[ids] * w, "w": w})
-
-    parts = rows.withColumn("_part", F.spark_partition_id()).mapInPandas(run, "pid long, wv double, w double")
-    avg = parts.groupBy("pid").agg((F.sum("wv") / F.sum("w")).alias("v")).toPandas()
+            if len(codes):
+                g, demb = _grads(shared.value, codes, np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float))
+                g["E"] = np.zeros((num_codes, EMBED))
+                np.add.at(g["E"], codes, demb)
+                total += flatten(g) * len(codes)
+                touched[codes] = True
+        used = np.concatenate([np.arange(ndense), (ndense + np.nonzero(touched)[0][:, None] * EMBED + np.arange(EMBED)).ravel()])
+        yield pd.DataFrame({"pid": used, "g": total[used]})
+
+    sums = rows.mapInPandas(run, "pid long, g double").groupBy("pid").agg(F.sum("g").alias("g")).toPandas()
     shared.unpersist()
-    vec = flatten(params)
-    vec[avg["pid"].to_numpy()] = avg["v"].to_numpy()
-    return unflatten(vec, num_codes)
+    out = np.zeros(ndense + num_codes * EMBED)
+    out[sums["pid"].to_numpy()] = sums["g"].to_numpy()
+    return out
+
+
+class Adam:
+    """Adam's moments for a flat weight vector, kept through the whole training."""
+
+    def __init__(self, size: int, rate: float):
+        self.m, self.v, self.t, self.rate = np.zeros(size), np.zeros(size), 0, rate
+
+    def step(self, weights: np.ndarray, grad: np.ndarray) -> np.ndarray:
+        self.t += 1
+        self.m = 0.9 * self.m + 0.1 * grad
+        self.v = 0.999 * self.v + 0.001 * grad ** 2
+        return weights - self.rate * (self.m / (1 - 0.9 ** self.t)) / (np.sqrt(self.v / (1 - 0.999 ** self.t)) + 1e-9)
 
 
 def evaluate(rows: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:

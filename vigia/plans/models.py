@@ -212,7 +212,9 @@ def score_model_evaluation(spark: SparkSession, tables: str, k: int = 30) -> Dat
     path = f"{output_dir(spark, 'score_trees', tables)}/all"
     try:
         model = PipelineModel.load(path)
-    except Exception:  # not trained yet for these tables
+    except Exception as exc:  # not trained yet for these tables
+        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
         cat, num = TREE_FEATURES["all"]
         model, _ = _fit_and_score(data, data.limit(0), _encoders(cat, num), 20, 100)
     pred = model.transform(data).select("periodo", "estacao", "mes", "bairro", "location", "ano", "dia", "label",

@@ -21,7 +21,7 @@ from vigia.operators import requests as RQ
 from vigia.operators.models import hash_fraction
 from vigia.operators.scoring import safety_score
 from vigia.plans.scoring import build_location_dimension, encode_scored_incidents
-from vigia.runtime import output_dir, read_table, ship_package, write_table
+from vigia.runtime import fresh_dir, output_dir, read_table, ship_package, write_table
 
 
 def _model_dir(spark: SparkSession, tables: str) -> str:
@@ -47,24 +47,26 @@ def _training_rows(spark: SparkSession, tables: str) -> tuple[DataFrame, list[tu
     return rows, scaler
 
 
-def train_embedding_regressor(spark: SparkSession, tables: str, epochs: int = 10, batch: int = 1000,
-                              seed: int = 42, rows_per_partition: int = 200_000) -> DataFrame:
-    """Train the risk regressor for ``epochs`` epochs; one row of train and validation errors per epoch.
+def train_embedding_regressor(spark: SparkSession, tables: str, epochs: int = 10, steps: int = 4,
+                              seed: int = 42, rate: float = 0.03) -> DataFrame:
+    """Train the risk regressor for ``epochs`` of ``steps`` steps; one row of train and validation errors per epoch.
 
-    Training rows are written once and split into partitions of at most
-    ``rows_per_partition`` rows, the unit a Python worker trains on locally.
+    Each step uses the gradient over all training rows, which are written once,
+    so the fit doesn't depend on how they are partitioned.
     """
     ship_package(spark)
     rows, scaler = _training_rows(spark, tables)
-    n = rows.count()
-    parts = max(spark.sparkContext.defaultParallelism, -(-n // rows_per_partition))
-    stored = write_table(rows.repartition(parts), f"{_model_dir(spark, tables)}/training_rows")
+    stored = write_table(rows, fresh_dir(spark, "risk_training_rows"))
     train = stored.where(F.col("split") == "train").persist()
     num_codes = int(stored.select(F.max("code")).collect()[0][0]) + 1
-    params = NN.init_params(num_codes, seed)
+    middle = train.select(F.median("y")).first()[0]
+    params = NN.init_params(num_codes, seed, min(max(middle or 0.5, 0.01), 0.99))
+    weights, adam, n = NN.flatten(params), NN.Adam(len(NN.flatten(params)), rate), max(train.count(), 1)
     history = []
     for epoch in range(1, epochs + 1):
-        params = NN.train_epoch(train, params, epoch, batch, seed)
+        for _ in range(steps):
+            weights = adam.step(weights, NN.gradient(train, params) / n)
+            params = NN.unflatten(weights, num_codes)
         errs = {r.split: r for r in NN.evaluate(stored, params).collect()}
         tr, va = errs.get("train"), errs.get("val")
         history.append((epoch, tr.mae if tr else None, va.mae if va else None, va.mse if va else None,
@@ -114,7 +116,8 @@ def score_requests(spark: SparkSession, tables: str) -> DataFrame:
 
     Places are matched to the model's neighborhood codes by name. Date
     features a request leaves open (season-only requests) take their training
-    mean. Invalid and unknown-place requests keep their status and errors.
+    mean. Invalid and unknown-place requests keep their status and errors; places
+    that are served but weren't in the training data have the status ``not_in_model``.
     """
     ship_package(spark)
     params, scaler, codes = _model(spark, tables)
@@ -127,7 +130,7 @@ def score_requests(spark: SparkSession, tables: str) -> DataFrame:
              F.col("day_cos"), F.col("shift")]
     x = F.array(*[F.coalesce((c.cast("double") - m) / (s if s > 0 else 1.0), F.lit(0.0))
                   for c, (m, s) in zip(feats, scaler)])
-    ok = rows.where(F.col("status") == "ok").withColumn("x", x)
+    ok = rows.where((F.col("status") == "ok") & F.col("code").isNotNull()).withColumn("x", x)
     scored = NN.predict_frame(ok.select("request_id", "orient", "city", "neighborhood", "day", "season", "shift",
                                         "code", "x"), params)
     rec = F.struct(F.col("day"), F.struct(F.col("city"), F.col("neighborhood")).alias("location"),
@@ -142,10 +145,11 @@ def score_requests(spark: SparkSession, tables: str) -> DataFrame:
                     F.transform("_r", lambda r: r["score"]).alias("scores"))
     report = per.select("request_id", "orient", F.when(F.col("orient") == "RECORDS", F.col("_r")).alias("records"),
                         F.when(F.col("orient") != "RECORDS", axes).alias("axes"))
-    missing = rows.where(F.col("status") == "not_found").select("request_id").distinct()
-    status = (checked.join(missing.withColumn("_nf", F.lit(True)), "request_id", "left")
-              .select("request_id", F.when(F.col("_nf"), "not_found").otherwise(F.col("status")).alias("status"),
-                      "errors"))
+    absent = F.when(F.col("status") == "not_found", "not_found").when(
+        (F.col("status") == "ok") & F.col("code").isNull(), "not_in_model")
+    missing = rows.select("request_id", absent.alias("_absent")).where("_absent is not null").distinct()
+    status = checked.join(missing, "request_id", "left").select(
+        "request_id", F.coalesce("_absent", "status").alias("status"), "errors")
     return status.join(report, "request_id", "left").select("request_id", "status", "errors", "orient", "records",
                                                             "axes")
 

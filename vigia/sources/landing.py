@@ -13,8 +13,8 @@ def export_period(source_file: Column | str = "SOURCE_FILE") -> list[Column]:
     """Dataset, year and month of the export file, from its ``dataset/year=YYYY/month=MM/`` path."""
     s = F.col(source_file) if isinstance(source_file, str) else source_file
     return [F.regexp_extract(s, PERIOD_PATTERN, 1).alias("dataset"),
-            F.regexp_extract(s, PERIOD_PATTERN, 2).cast("int").alias("year"),
-            F.regexp_extract(s, PERIOD_PATTERN, 3).cast("int").alias("month")]
+            F.regexp_extract(s, PERIOD_PATTERN, 2).try_cast("int").alias("year"),
+            F.regexp_extract(s, PERIOD_PATTERN, 3).try_cast("int").alias("month")]
 
 
 def land_periods(rows: DataFrame, target: str) -> DataFrame:
@@ -27,7 +27,8 @@ def land_periods(rows: DataFrame, target: str) -> DataFrame:
     spark = rows.sparkSession
     staged = rows.select("*", *export_period())
     counts = staged.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("rows"))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(target)
+    # One task per period at most writes each file; very large periods are split again.
+    staged.hint("rebalance", *PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(target)
     landed = spark.read.parquet(target).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("_landed"))
     bad = counts.join(landed, PERIOD, "left").where(~F.col("rows").eqNullSafe(F.col("_landed")))
     if bad.limit(1).count():
