@@ -6,8 +6,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
+
+from vigia.runtime import ship_package
 
 SLICE_CHARS = 1_000_000
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and let the session send texts to Python in batches of ``BATCH_ROWS`` at most.
+
+    Spark's default of 10,000 rows suits numbers; that many documents would take
+    hundreds of megabytes in each Python worker. A smaller setting stays.
+    """
+    ship_package(spark)
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
 
 
 def text_slices(texts: pd.Series, size: int = SLICE_CHARS) -> Iterator[list[str]]:

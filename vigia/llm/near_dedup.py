@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import free_name, hash_words, mix64, split_words, text_slices
+from vigia.llm.batches import free_name, hash_words, mix64, prepare_workers, split_words, text_slices
 from vigia.llm.components import connected_components
-from vigia.runtime import fresh_dir, ship_package, write_table
+from vigia.runtime import fresh_dir, write_table
 
 #: A table of ids up to this many rows (8 bytes each) is sent to every executor; a larger one is joined by a shuffle.
 SMALL_IDS = 2_000_000
@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     with probability 1 - (1 - s**rows)**bands, 0.999997 at the default limit.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = docs.select("id", sketches(shingle_words, bands, rows)("text").alias("s")).select("id", "s.*")
     found = write_table(found, fresh_dir(spark, "sketches"))

@@ -10,8 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import free_name, split_words, text_slices
-from vigia.runtime import ship_package
+from vigia.llm.batches import free_name, prepare_workers, split_words, text_slices
 
 #: Frequent function words of each language; their shares tell running text from lists, codes and noise.
 COMMON_WORDS = {
@@ -112,7 +111,7 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     shape its language. Texts are summed inside the tasks; the driver gets one
     row per language.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -184,7 +183,7 @@ def judge_quality(docs: DataFrame, name: str, text_col: str = "text", lang_col:
 
     A null text counts as empty: no words, rejected. An empty table stays empty.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     references = language_references(docs, text_col, lang_col)
     return docs.withColumn(name, quality_scores(references, **limits)(F.col(text_col)))
 

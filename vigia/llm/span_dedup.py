@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import hash_words, mix64, text_slices
-from vigia.runtime import fresh_dir, ship_package, write_table
+from vigia.llm.batches import hash_words, mix64, prepare_workers, text_slices
+from vigia.runtime import fresh_dir, write_table
 
 _SENTENCE_END = re.compile(rb"(?<=[.!?])(?=[\x20\x09-\x0D])|(?<=\n)")
 _WORDS = re.compile(rb"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++|[\x20\x09-\x0D]++")
@@ -138,7 +138,7 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "doc
     hash and task first, so a passage in a third of all documents is no burden.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     order = F.coalesce(F.col("id"), F.lit(2**63 - 1))
     mark = docs.select(order.alias("id"), F.explode(run_hashes(min_words)("text")).alias("mark"))

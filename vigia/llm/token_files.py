@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import SLICE_CHARS
+from vigia.llm.batches import SLICE_CHARS, prepare_workers
 from vigia.llm.piece_cache import PieceCache
-from vigia.runtime import ship_package
 
 CHUNK_SCHEMA = ("shard int, chunk int, doc_ids array<long>, doc_tokens array<long>, n_ids long, "
                 "planes binary, plane_ends array<long>")
@@ -54,6 +54,7 @@ def unpack_planes(planes: bytes, ends: list[int], n: int, block: int, bits: bool
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint32)
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoder(tokenizer: str):
     """Encode lists of texts with a byte-level tokenizer of the tokenizers library, given as its JSON.
 
@@ -72,7 +73,7 @@ def byte_level_encoder(tokenizer: str):
     def library(texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.uint32) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    cache = PieceCache(lambda pieces: library([p[1:] if p[0:1] == _START else " " + p for p in pieces]))
+    cache = PieceCache(lambda pieces: library([p[1:] if p[0:1] == _START else " " + p for p in pieces]), limit=150_000)
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         whole = [bool(_LOOSE_SPACE.search(t)) for t in texts]
@@ -94,7 +95,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     chunk closes once it has ``chunk_ids`` ids and never splits a document.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -148,7 +149,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` is binary: little-endian unsigned 32-bit integers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,8 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import hash_words, text_slices
-from vigia.runtime import ship_package
+from vigia.llm.batches import hash_words, prepare_workers, text_slices
 
 #: Bytes that separate words here: all ASCII but letters, digits and the apostrophe. A-Z become a-z.
 _TO_WORDS = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b == 39 or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
@@ -128,7 +127,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, m
             rows = word_features([t if isinstance(t, str) else "" for t in frame["text"]], bits)
             yield pd.DataFrame({"kind": frame["kind"].to_numpy(), "words": [r.astype(np.int32) for r in rows]})
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # Both samples are bounded, so every executor can hold their ids.
     rows = texts.join(F.broadcast(chosen), "doc_id").select("kind", "text").mapInPandas(features, "kind int, words array<int>").toPandas()
     parts = [[np.asarray(w, dtype=np.int64) for w in rows["words"][rows["kind"] == kind]] for kind in (1, 0)]

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigia.runtime import fresh_dir, ship_package, write_table
+from vigia.llm.batches import prepare_workers
+from vigia.runtime import fresh_dir, write_table
 
 BLOCK_SCHEMA = "ids binary, vectors binary, cells binary, dim int"
 
@@ -88,7 +89,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col:
     ``k`` best per query, from which the last step takes the best of all.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     def valid(df: DataFrame) -> DataFrame:
         x = F.col(vector_col).cast("array<double>")

@@ -5,15 +5,15 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import text_slices
+from vigia.llm.batches import prepare_workers, text_slices
 from vigia.llm.piece_cache import PieceCache
-from vigia.runtime import ship_package
 
 
 class MergeTable:
@@ -109,12 +109,18 @@ class MergeTable:
         return " ".join(self.tokens[ids].tolist())
 
 
+@lru_cache(maxsize=1)
+def _loaded(tokenizer: str) -> tuple[MergeTable, PieceCache]:
+    """The tokenizer and the words that it has encoded, kept by a worker process from task to task."""
+    table = MergeTable(tokenizer)
+    return table, PieceCache(table.encode_words, limit=150_000)
+
+
 def encode_and_decode(tokenizer: str):
     """A column function from a text to its ``ids`` (little-endian unsigned 32-bit integers) and their ``decoded`` text."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = MergeTable(tokenizer)
-        cache = PieceCache(table.encode_words)
+        table, cache = _loaded(tokenizer)
         for batch in batches:
             for texts in text_slices(batch):
                 found = cache.ids([t.encode("utf-8", "replace").split() for t in texts])
@@ -130,7 +136,7 @@ def with_token_ids(docs: DataFrame, tokenizer: str, name: str = "tokens", text_c
     ``tokenizer`` is the JSON of a BPE tokenizer that splits at white space. Its
     truncation and padding are not applied. A null text counts as empty.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.withColumn(name, encode_and_decode(tokenizer)(F.col(text_col)))
 
 
