@@ -28,7 +28,7 @@ def land_periods(rows: DataFrame, target: str) -> DataFrame:
     staged = rows.select("*", *export_period())
     counts = staged.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("rows"))
     # One task per period at most writes each file; very large periods are split again.
-    staged.hint("rebalance", *PERIOD).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(target)
+    staged.hint("rebalance", *[F.col(c) for c in PERIOD]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD).parquet(target)
     landed = spark.read.parquet(target).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("_landed"))
     bad = counts.join(landed, PERIOD, "left").where(~F.col("rows").eqNullSafe(F.col("_landed")))
     if bad.limit(1).count():
