@@ -10,15 +10,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decimal_comma(c: Column | str) -> Column:
-    """Text with a comma as decimal mark to double (``-23,55`` is -23.55); anything else gives null.
+def decimal_point(c: Column | str) -> Column:
+    """Text with a point as decimal mark to double (``812.5``); anything else gives null.
 
     A cast alone would also take ``12d``, ``NaN`` and ``Infinity`` for numbers.
     """
-    x = F.trim(F.replace(_col(c), F.lit(","), F.lit(".")))
+    x = F.trim(_col(c))
     return F.when(x.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), x.try_cast("double"))
 
 
+def decimal_comma(c: Column | str) -> Column:
+    """Text with a comma as decimal mark to double (``-23,55`` is -23.55); anything else gives null."""
+    return decimal_point(F.replace(_col(c), F.lit(","), F.lit(".")))
+
+
+def whole_number(c: Column | str) -> Column:
+    """Integer text, with or without a sign, to a long; anything else gives null."""
+    x = F.trim(_col(c))
+    return F.when(x.rlike(r"^[+-]?[0-9]+$"), x.try_cast("long"))
+
+
 def digits_long(c: Column | str) -> Column:
     """Digit text to a long, null otherwise."""
     x = F.trim(_col(c))

@@ -73,7 +73,7 @@ def filter_text(df: DataFrame, col: str, pattern: str, regex: bool = False) -> D
 def strip_parenthetical(c: Column | str) -> Column:
     """Delete from the first ``(`` onward and strip surrounding whitespace: ``CENTRO (ZONA 1) SUL`` gives ``CENTRO``."""
     x = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.regexp_replace(x, r"\(.*$", ""), r"^\s+|\s+$", "")
+    return F.regexp_replace(F.regexp_replace(x, r"(?s)\(.*$", ""), r"^\s+|\s+$", "")
 
 
 def drop_null_columns(df: DataFrame, how: str = "all") -> DataFrame:

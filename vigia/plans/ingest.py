@@ -6,11 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import day_first_date
-
-from vigia.runtime import fresh_dir, read_table
+from vigia.runtime import fresh_dir, read_table, write_table
+from vigia.sources.delivered import postal_records, raw_incidents, victim_rows
 from vigia.sources.landing import consolidate_families, export_period, land_periods
 
 
+def load_raw_exports(spark: SparkSession, tables: str) -> DataFrame:
+    """The monthly export files as delivered, written as the typed raw incident table that cleaning reads."""
+    return write_table(raw_incidents(read_table(spark, tables, "export_files")), fresh_dir(spark, "raw_incidents"))
+
+
+def load_postal_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The headerless postal-code files, written as one postal directory."""
+    return write_table(postal_records(read_table(spark, tables, "postal_files")), fresh_dir(spark, "postal_records"))
+
+
+def load_victim_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+    """The yearly sheets of the homicide and femicide workbooks, written as one victim table."""
+    return write_table(victim_rows(read_table(spark, tables, "victim_workbooks")), fresh_dir(spark, "victim_rows"))
+
+
 def land_export_period(spark: SparkSession, tables: str) -> DataFrame:
     """Land every raw row into its export-period partition; returns rows per period."""
     return land_periods(read_table(spark, tables, "incident_reports"), fresh_dir(spark, "landed"))

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import io
 import re
+import unicodedata
 import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from vigia.runtime import ship_package
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -42,9 +45,17 @@ def _cell_text(c, shared: list[str]) -> str | None:
         return shared[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text == "1" else "FALSE"
+    if kind in (None, "n") and float(v.text).is_integer():
+        return str(int(float(v.text)))
     return v.text
 
 
+def column_name(header: str) -> str:
+    """A header as a column name: trimmed, lower-cased, without accents, ``_`` for inner spaces."""
+    plain = unicodedata.normalize("NFD", header.strip().lower())
+    return "".join(ch for ch in plain if not unicodedata.combining(ch)).replace(" ", "_")
+
+
 def workbook_rows(content: bytes, path: str, sheets: set[str] | None = None) -> list[tuple]:
     """(path, sheet, row number, {header: value}) for every data row of every chosen sheet."""
     z = zipfile.ZipFile(io.BytesIO(content))
@@ -84,3 +95,21 @@ def read_workbooks(spark: SparkSession, path_glob: str, sheets: list[str] | None
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path_glob)
     return files.select("path", "content").mapInPandas(run, WORKBOOK_ROWS)
+
+
+def workbook_cells(files: DataFrame, spellings: dict[str, str]) -> DataFrame:
+    """Rows of all sheets of the workbooks in ``content``, their cells keyed by column name.
+
+    ``spellings`` leads from other names of a column to its usual one.
+    """
+    ship_package(files.sparkSession)
+
+    def run(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows = workbook_rows(bytes(content), path)
+                names = {h: spellings.get(column_name(h), column_name(h)) for r in rows for h in r[3]}
+                yield pd.DataFrame([(*r[:3], {names[h]: v for h, v in r[3].items()}) for r in rows],
+                                   columns=["path", "sheet", "row", "cells"])
+
+    return files.select("path", "content").mapInPandas(run, WORKBOOK_ROWS)
