@@ -43,6 +43,18 @@ def contains_matches(terms: DataFrame, term: str, names: DataFrame, name: str) -
     return t.join(idx, "_gram").where(F.contains(F.col(name), F.col(term))).select(term, name)
 
 
+def pair_matches(terms: DataFrame, city_hits: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(city_t, hood_t, cidade, bairro) for every pair of terms and every existing place that contains both.
+
+    ``city_hits`` has the cities of each city term. They meet only the places of
+    that city whose neighborhood has the start of the other term.
+    """
+    index = gram_index(pairs, "bairro").join(pairs, "bairro")
+    t = terms.distinct().withColumn("_gram", gram_key(F.col("hood_t"))).join(city_hits.distinct(), "city_t")
+    return (t.join(index, ["cidade", "_gram"]).where(F.contains("bairro", "hood_t"))
+            .select("city_t", "hood_t", "cidade", "bairro"))
+
+
 def postal_with_city(postal: DataFrame, cities: DataFrame, state_id: int = 26) -> DataFrame:
     """One postal row per (cep, bairro) with the home-state city name; names folded to lower ASCII.
 

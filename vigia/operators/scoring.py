@@ -21,7 +21,7 @@ from vigia.runtime import materialize
 NEIGHBORHOOD_DIMS = ["cidade", "bairro", "estacao", "ano", "mes", "dia", "periodo"]
 STREET_DIMS = NEIGHBORHOOD_DIMS + ["logradouro"]
 # Dimensions with a small, data-independent number of values: safe to broadcast.
-BOUNDED_DIMS = {"estacao", "ano", "mes", "dia", "periodo", "cidade"}
+BOUNDED_DIMS = {"estacao", "ano", "mes", "dia", "periodo"}
 
 SCORED_COLUMNS = ["cidade", "bairro", "logradouro", "estacao", "ano", "mes", "dia", "periodo",
                   "densidade", "idh", "mes_sin", "mes_cos", "dia_sin", "dia_cos", "pontos"]
@@ -74,13 +74,16 @@ def recent_incidents(reports: DataFrame, after: str | None = "2020-01-01 00:00:0
     )
 
 
-def attach_marginal_counts(df: DataFrame, dims: list[str]) -> DataFrame:
+def attach_marginal_counts(df: DataFrame, dims: list[str], required: list[str] | None = None) -> DataFrame:
     """Add ``n_<dim>``: for each dimension, the number of rows sharing this row's value.
 
     Null values get no count. One aggregate over the unpivoted values feeds a
     left join per dimension; dimensions with a bounded number of values are
     broadcast, the others are left to adaptive execution, which broadcasts
     them when their measured size is small and splits skewed keys otherwise.
+
+    Rows with a null in ``required`` are counted and then dropped, before the
+    joins, where their null keys would all meet in one task.
     """
     pairs = F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).cast("string").alias("value")) for d in dims])
     counts = (df.select(F.inline(pairs)).where(F.col("value").isNotNull())
@@ -88,7 +91,7 @@ def attach_marginal_counts(df: DataFrame, dims: list[str]) -> DataFrame:
     # Stored once: otherwise each per-dimension filter is pushed below the aggregate and every
     # dimension rescans the facts. Its size is the number of distinct values, not of rows.
     counts = materialize(counts)
-    out = df
+    out = df.na.drop(subset=required) if required else df
     for d in dims:
         side = counts.where(F.col("dim") == d).select(F.col("value").alias(f"_v_{d}"), F.col("n").alias(f"n_{d}"))
         if d in BOUNDED_DIMS:
@@ -107,7 +110,7 @@ def frequency_points(reports: DataFrame, ind: DataFrame, street: bool = False,
     dims = STREET_DIMS if street else NEIGHBORHOOD_DIMS
     base = recent_incidents(reports, after)
     per_city = F.broadcast(indicators_per_city(ind))
-    counted = attach_marginal_counts(base, dims)
+    counted = attach_marginal_counts(base, dims, ["cidade", "bairro", "logradouro"])
     pontos = sum((F.coalesce(F.col(f"n_{d}"), F.lit(0)) for d in dims), F.lit(0)).cast("long")
     ms, mc = cyclic(F.col("mes"), 12)
     ds, dc = cyclic(F.col("dia"), 30)

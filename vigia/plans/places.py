@@ -60,7 +60,7 @@ def search_locations(spark: SparkSession, tables: str) -> DataFrame:
 
     city_terms = r.where(F.col("mode").isin("pair", "city")).select("city_t")
     city_hits = PL.contains_matches(city_terms, "city_t", pairs, "cidade")
-    hood_terms = r.where(F.col("mode").isin("pair", "hood")).select("hood_t")
+    hood_terms = r.where(F.col("mode") == "hood").select("hood_t")
     hood_hits = PL.contains_matches(hood_terms, "hood_t", pairs, "bairro")
 
     by_city = (r.where(F.col("mode") == "city").join(city_hits, "city_t")
@@ -69,9 +69,7 @@ def search_locations(spark: SparkSession, tables: str) -> DataFrame:
     by_hood = (r.where(F.col("mode") == "hood").join(hood_hits, "hood_t")
                .select("request_id", F.lit(None).cast("string").alias("city"), F.col("bairro").alias("neighborhood"),
                        F.lit(None).cast("string").alias("zip_code")))
-    pair_terms = r.where(F.col("mode") == "pair").select("city_t", "hood_t").distinct()
-    pair_hits = (pair_terms.join(city_hits, "city_t").join(hood_hits, "hood_t")
-                 .join(pairs, ["cidade", "bairro"]).select("city_t", "hood_t", "cidade", "bairro").distinct())
+    pair_hits = PL.pair_matches(r.where(F.col("mode") == "pair").select("city_t", "hood_t"), city_hits, pairs)
     by_pair = (r.where(F.col("mode") == "pair").join(pair_hits, ["city_t", "hood_t"])
                .select("request_id", F.col("cidade").alias("city"), F.col("bairro").alias("neighborhood"),
                        F.lit(None).cast("string").alias("zip_code")))
