@@ -33,3 +33,12 @@ def test_series_windows_are_partitioned(spark, small):
     plan = _plan(spark, FC.rolling_stats(spark, small), "rolling_plan")
     assert "SinglePartition" not in plan
     assert re.search(r"rangepartitioning\(cidade", plan)
+
+
+def test_daily_counts_scan_the_events_once(spark, small):
+    from vigia.operators.timeseries import daily_counts
+    from vigia.runtime import read_table
+
+    events = read_table(spark, small, "api_requests").selectExpr("endpoint", "cast(received_at as date) as day")
+    plan = daily_counts(events, "endpoint", "day")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan

@@ -16,14 +16,15 @@ from vigia.runtime import materialize
 
 def daily_counts(events: DataFrame, key: str, day: str) -> DataFrame:
     """(key, day, y): events per day from each key's first to last day, empty days 0."""
-    counts = events.groupBy(key, day).agg(F.count(F.lit(1)).alias("y"))
-    spans = counts.groupBy(key).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    # The span table is tiny but expands to every day of every series. Range-partition the expanded days by
-    # key with an explicit count: a hash repartition would be dropped as redundant with the aggregate's own
-    # exchange, which adaptive execution sizes for the small span table and merges into one partition.
+    # The counts are small but expand to every day of every series. With an explicit number of partitions,
+    # adaptive execution does not merge them into one, and later windows by key need no further shuffle.
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spine = spans.select(key, F.explode(F.sequence("_lo", "_hi")).alias(day)).repartitionByRange(parts, key)
-    return spine.join(counts, [key, day], "left").select(key, day, F.coalesce("y", F.lit(0)).cast("long").alias("y"))
+    counts = events.groupBy(key, day).agg(F.count(F.lit(1)).alias("y")).repartitionByRange(parts, key)
+    # Each counted day also stands for the empty days up to the next one.
+    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    last = F.coalesce(F.date_sub(following, 1), F.col(day))
+    days = counts.withColumn("_last", last).select(key, "y", F.posexplode(F.sequence(day, "_last")).alias("_i", day))
+    return days.select(key, day, F.when(F.col("_i") == 0, F.col("y")).otherwise(0).cast("long").alias("y"))
 
 
 def rolling_stats(series: DataFrame, key: str, day: str, n: int = 30) -> DataFrame:
