@@ -62,7 +62,9 @@ def certain_best(query: np.ndarray, vectors: np.ndarray, names: np.ndarray, uppe
     best, scores, read = np.empty(0, dtype=np.int64), np.empty(0), 0
     while read < n:
         if read >= len(order):
-            order = np.argsort(-upper, kind="stable")
+            # Those already read stay in front: another order of equal bounds would skip some and repeat others.
+            far = np.setdiff1d(np.arange(len(upper)), near)
+            order = np.concatenate([order, far[np.argsort(-upper[far], kind="stable")]])
         take = order[read:min(read + step, n)]
         if len(best) == k and upper[take[0]] < scores[-1]:
             break
