@@ -1,4 +1,4 @@
-"""Removal of passages that an earlier document already has, by hashed runs of sentences."""
+"""Removal of passages that an earlier document already has, by hashed runs of phrases."""
 
 from __future__ import annotations
 
@@ -19,73 +19,107 @@ _WORDS = re.compile(rb"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++|[\x20\x09-\x0D]++")
 _BASE = 0x9E3779B97F4A7C15
 
 
-def sentences(text: str, max_words: int = 30) -> list[bytes]:
-    """Cut a text after each full stop, question or exclamation mark and line end; joined, the parts give its UTF-8.
+def sentences(text: str) -> list[bytes]:
+    """Cut a text after each full stop, question or exclamation mark and line end; joined, the parts give its UTF-8."""
+    return _SENTENCE_END.split(text.encode("utf-8", "replace"))
 
-    Longer sentences are cut after every ``max_words`` words, so that text
-    without punctuation has sentences as well.
+
+def phrase_ends(hashes: np.ndarray, sentence: np.ndarray, window: int) -> np.ndarray:
+    """Marks the last word of each phrase, from the hash and the sentence of each word.
+
+    A phrase ends with its sentence, and at the word with the least hash (the
+    last such) of every ``window`` words in a row of one sentence. So it has
+    ``window`` words at most, and its ends depend only on the words around them.
     """
-    out: list[bytes] = []
-    for part in _SENTENCE_END.split(text.encode("utf-8", "replace")):
-        if part.count(b" ") < max_words:
-            out.append(part)
-        else:
-            words = _WORDS.findall(part)
-            out += [b"".join(words[i:i + max_words]) for i in range(0, len(words), max_words)]
-    return out
-
-
-class SentenceRuns:
-    """The sentences of some texts and their hashed runs, all texts in the same arrays.
-
-    A run has two sentences or more and at least ``min_words`` words. From each
-    sentence on, the shortest run counts, and the shortest one up to each
-    sentence: so the runs of a passage cover it wholly, wherever it stands.
+    ends = np.ones(len(hashes), dtype=bool)
+    ends[:-1] = sentence[1:] != sentence[:-1]
+    n = len(hashes) - window + 1
+    if n > 0:
+        least, at = hashes[:n].copy(), np.arange(n)
+        for k in range(1, window):
+            lower = hashes[k:k + n] <= least
+            np.copyto(least, hashes[k:k + n], where=lower)
+            at[lower] = np.flatnonzero(lower) + k
+        ends[at[sentence[:n] == sentence[window - 1:]]] = True
+    return ends
+
+
+class PhraseRuns:
+    """The phrases of some texts and their hashed runs, all texts in the same arrays.
+
+    A run has at least ``min_words`` words. From each phrase on, the shortest
+    run counts, and the shortest one up to each phrase: so the runs of a passage
+    cover it wholly, wherever it stands. Two texts cut a common passage alike,
+    but for up to ``window`` words at an end that lies within a sentence, so each
+    passage of ``min_words`` + 2 * ``window`` words has a common run.
     ``text``, ``first``, ``last`` and ``value`` give each run's text, its first
-    and last sentence and its hash. Case and white space don't change a hash.
+    word, the word after it and its hash. Case and white space don't change a hash.
     """
 
-    def __init__(self, texts: list[str], min_words: int):
+    def __init__(self, texts: list[str], min_words: int, window: int = 12):
         lists = [sentences(t) for t in texts]
         self.parts = list(chain.from_iterable(lists))
         #: Where the sentences of each text start in ``parts``.
         self.bounds = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
         words = [p.lower().split() for p in self.parts]
-        counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        hashes = mix64(hash_words(list(chain.from_iterable(words)))) if counts.sum() else np.empty(0, np.uint64)
-        real = np.flatnonzero(counts)
-        owner = np.repeat(np.arange(len(texts)), np.diff(self.bounds))[real]
-        end = np.cumsum(counts[real])
-        start = end - counts[real]
-        here = np.arange(len(real))
-        ahead = np.maximum(np.searchsorted(end, start + min_words), here + 1)
-        behind = np.minimum(np.searchsorted(start, end - min_words, side="right") - 1, here - 1)
+        #: How many words each sentence has.
+        self.counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        hashes = mix64(hash_words(list(chain.from_iterable(words)))) if self.counts.sum() else np.empty(0, np.uint64)
+        sentence = np.repeat(np.arange(len(words)), self.counts)
+        end = np.flatnonzero(phrase_ends(hashes, sentence, window)) + 1
+        start = np.concatenate([[0], end])[:len(end)]
+        owner = np.searchsorted(self.bounds, sentence[start], side="right") - 1
+        here = np.arange(len(end))
+        ahead = np.searchsorted(end, start + min_words)
+        behind = np.searchsorted(start, end - min_words, side="right") - 1
         first, last = np.concatenate([here, behind]), np.concatenate([ahead, here])
-        inside = (first >= 0) & (last < len(real))
+        inside = (first >= 0) & (last < len(end))
         first, last = first[inside], last[inside]
         same = owner[first] == owner[last]
-        runs = np.unique(first[same] * max(len(real), 1) + last[same])
-        first, last = runs // max(len(real), 1), runs % max(len(real), 1)
+        runs = np.unique(first[same] * max(len(end), 1) + last[same])
+        first, last = runs // max(len(end), 1), runs % max(len(end), 1)
         # A run's hash is a polynomial in its words' hashes, from running sums that are shifted to its start.
         powers = [np.concatenate([np.ones(1, np.uint64), np.full(len(hashes), x, np.uint64)]).cumprod(dtype=np.uint64)
                   for x in (_BASE, pow(_BASE, -1, 2**64))]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[0][:-1], dtype=np.uint64)])
         a, b = start[first], end[last]
         self.value = mix64((sums[b] - sums[a]) * powers[1][a] ^ mix64((b - a).astype(np.uint64)))
-        self.text, self.first, self.last = owner[first], real[first], real[last]
-        order = np.lexsort((self.first, self.value, self.text))
+        self.text, self.first, self.last = owner[first], a, b
+        order = np.lexsort((a, self.value, self.text))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (self.value[order[1:]] != self.value[order[:-1]]) | (self.text[order[1:]] != self.text[order[:-1]])
+        earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         self.again = np.zeros(len(order), dtype=bool)
-        #: Marks runs that stand earlier in the same text.
-        self.again[order[1:]] = (self.value[order[1:]] == self.value[order[:-1]]) & (self.text[order[1:]] == self.text[order[:-1]])
+        #: Marks runs that stand earlier in the same text, without a common word.
+        self.again[order] = a[order] >= b[earliest]
 
     def without(self, gone: np.ndarray) -> list[tuple[str, int]]:
-        """Each text without the sentences of the marked runs, and how many these are."""
-        cover = np.zeros(len(self.parts) + 1, dtype=np.int64)
+        """Each text without the words of the marked runs, and how many sentences lose any."""
+        cover = np.zeros(self.counts.sum() + 1, dtype=np.int64)
         np.add.at(cover, self.first[gone], 1)
-        np.add.at(cover, self.last[gone] + 1, -1)
-        drop = np.cumsum(cover[:-1]) > 0
-        return [(b"".join(p for p, d in zip(self.parts[a:b], drop[a:b], strict=True) if not d).decode(), int(drop[a:b].sum()))
-                for a, b in zip(self.bounds[:-1], self.bounds[1:], strict=True)]
+        np.add.at(cover, self.last[gone], -1)
+        drop = np.cumsum(cover)[:-1] > 0
+        lost = np.concatenate([[0], np.cumsum(drop)])
+        ends = np.cumsum(self.counts)
+        rows = []
+        for i, j in pairwise(self.bounds):
+            left, n, begin = [], 0, ends[i] - self.counts[i]
+            for part, end, count in zip(self.parts[i:j], ends[i:j], self.counts[i:j], strict=True):
+                here = lost[end] - lost[end - count]
+                if not count:
+                    # White space between two words goes if both do.
+                    if not (begin < end < ends[j - 1] and drop[end - 1] and drop[end]):
+                        left.append(part)
+                elif not here:
+                    left.append(part)
+                else:
+                    n += 1
+                    if here < count:
+                        words = _WORDS.findall(part)
+                        words[count - 1:] = [b"".join(words[count - 1:])]
+                        left += [w for w, d in zip(words, drop[end - count:end], strict=True) if not d]
+            rows.append((b"".join(left).decode(), n))
+        return rows
 
 
 def run_hashes(min_words: int):
@@ -97,7 +131,7 @@ def run_hashes(min_words: int):
     def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             for texts in text_slices(batch):
-                runs = SentenceRuns(texts, min_words)
+                runs = PhraseRuns(texts, min_words)
                 value = (runs.value & np.uint64(2**64 - 2) | runs.again.astype(np.uint64)).view(np.int64)
                 parts = np.split(value, np.searchsorted(runs.text, np.arange(1, len(texts))))
                 yield pd.Series([np.unique(x) for x in parts], dtype=object)
@@ -112,7 +146,7 @@ def without_runs(min_words: int):
         for batch, known in batches:
             rows, at = [], 0
             for texts in text_slices(batch):
-                runs, gone = SentenceRuns(texts, min_words), [x for x in known.iloc[at:at + len(texts)]]
+                runs, gone = PhraseRuns(texts, min_words), [x for x in known.iloc[at:at + len(texts)]]
                 at += len(texts)
                 value, mark = (runs.value & np.uint64(2**64 - 2)).view(np.int64), runs.again.copy()
                 for k, (a, b) in enumerate(pairwise(np.searchsorted(runs.text, np.arange(len(texts) + 1)))):
@@ -125,10 +159,11 @@ def without_runs(min_words: int):
 
 
 def drop_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` without repeated passages, ``n_removed`` (sentences) and ``repeats`` per document.
+    """``doc_id``, ``text`` without repeated passages, ``n_removed`` (sentences that lose words) and
+    ``repeats`` per document.
 
-    Of each run of sentences that several documents have, the document with the
-    smallest id keeps its sentences, and all others lose them; ``repeats`` lists
+    Of each run of phrases that several documents have, the document with the
+    smallest id keeps its words, and all others lose them; ``repeats`` lists
     the documents that keep what this one lost. So does a later place in the same
     document. Case and white space don't matter. A null text counts as empty.
     Rows with the same id count as one document, as do rows without an id,
