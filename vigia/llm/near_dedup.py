@@ -1,4 +1,4 @@
-"""Near-duplicate documents: one-permutation MinHash, banded buckets and star-shaped candidate links."""
+"""Near-duplicate documents: one-permutation MinHash, banded buckets and links from their central documents."""
 
 from __future__ import annotations
 
@@ -111,38 +111,83 @@ def shingle_arrays(words: int):
     return F.pandas_udf(hashes, "array<long>")
 
 
-def star_links(members: DataFrame) -> DataFrame:
-    """Candidate links (``hub``, ``doc``): in each bucket, from its most central document to every other one.
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The ``members`` (``bucket``, ``doc``) of buckets with two documents or more, and each one's ``weight``.
 
-    ``members`` has a row (``bucket``, ``doc``) for each document in a bucket.
-    The central document is the one that shares most buckets with most others.
-    Copies that were each made from one original, with changes of their own,
-    are nearer to it than to each other, so it is the one that links them.
-    Links grow with the number of members, never with its square.
+    The weight tells how central a document is: it is highest for the one that
+    shares most buckets with most others.
     """
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = write_table(members.join(sizes, "bucket"), fresh_dir(members.sparkSession, "buckets"))
     weight = shared.groupBy("doc").agg(F.sum("size").alias("weight"))
-    weighted = shared.join(weight, "doc")
-    hubs = weighted.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("doc")).alias("minus"))).alias("top"))
-    return (shared.join(hubs.select("bucket", (-F.col("top.minus")).alias("hub")), "bucket")
-            .where("hub != doc").select("hub", "doc").distinct())
+    return shared.join(weight, "doc").select("bucket", "doc", "weight")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``hub``, ``doc``) whose full shingle sets have a similarity of ``percent`` or more."""
-    spark = pairs.sparkSession
-    ids = write_table(pairs.select(F.explode(F.array("hub", "doc")).alias("id")).distinct(), fresh_dir(spark, "ids"))
+def rare_links(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidate links (``hub``, ``doc``) between all ``docs`` of different ``component`` that can be similar enough.
+
+    Two sets with a similarity of ``percent`` share one of their rarest
+    shingles: of n, so many that fewer than ``percent`` are left. So documents
+    meet by these few only, and no similar pair is missed.
+    """
+    spark = docs.sparkSession
+    items = docs.join(sets, docs.doc == sets.id).select("doc", "component", F.size("set").alias("n"), F.explode("set").alias("item"))
+    items = write_table(items, fresh_dir(spark, "items"))
+    times = items.groupBy("item").agg(F.count(F.lit(1)).alias("times"))
+    rare = items.join(times, "item").groupBy("doc", "component", "n").agg(
+        F.array_sort(F.collect_list(F.struct("times", "item"))).alias("items"))
+    rare = rare.withColumn("items", F.expr(f"slice(items, 1, cast(n - ({percent} * n + 99) div 100 + 1 as int))"))
+    rare = rare.select("doc", "component", "n", F.explode("items").alias("x")).where("x.times > 1")
+    rare = write_table(rare.select("doc", "component", "n", "x.item"), fresh_dir(spark, "rare_items"))
+    other = rare.select("item", F.col("doc").alias("hub"), F.col("component").alias("near"), F.col("n").alias("m"))
+    near = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    return rare.join(other, "item").where("hub < doc and component != near").where(near).select("hub", "doc").distinct()
+
+
+def shingle_table(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``set``, the shingles, of the documents in ``ids``."""
+    spark = docs.sparkSession
+    ids = write_table(ids, fresh_dir(spark, "ids"))
     if ids.count() <= SMALL_IDS:
         ids = F.broadcast(ids)
     sets = docs.join(ids, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
-    sets = write_table(sets.select("id", shingle_arrays(words)("text").alias("set")), fresh_dir(spark, "shingles"))
+    return write_table(sets.select("id", shingle_arrays(words)("text").alias("set")), fresh_dir(spark, "shingles"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``hub``, ``doc``) whose full shingle sets have a similarity of ``percent`` or more."""
     found = (pairs.join(sets.select(F.col("id").alias("doc"), F.col("set").alias("x")), "doc")
              .join(sets.select(F.col("id").alias("hub"), F.col("set").alias("y")), "hub"))
     common = F.size(F.array_intersect("x", "y"))
     return found.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("hub", "doc")
 
 
+def similar_components(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the documents that similar pairs within the buckets of ``members`` link.
+
+    First the most central document of each bucket is compared with all others.
+    Copies that were each made from one original, with changes of their own, are
+    nearer to it than to each other, so this settles most buckets. Where the
+    rest of a bucket still lies in several components, its documents are
+    compared with each other, as far as they share a rare shingle.
+    """
+    spark = docs.sparkSession
+    shared = write_table(shared_buckets(members), fresh_dir(spark, "members"))
+    sets = shingle_table(shared.select(F.col("doc").alias("id")).distinct(), docs, words)
+    hubs = shared.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("doc")).alias("minus"))).alias("top"))
+    rest = shared.join(hubs.select("bucket", (-F.col("top.minus")).alias("hub")), "bucket").where("hub != doc")
+    rest = write_table(rest.select("bucket", "hub", "doc"), fresh_dir(spark, "stars"))
+    links = write_table(similar_pairs(rest.select("hub", "doc").distinct(), sets, percent), fresh_dir(spark, "similar"))
+    components = write_table(connected_components(links, "hub", "doc"), fresh_dir(spark, "components"))
+    rest = rest.join(components, rest.doc == components.node, "left").select(
+        "bucket", "doc", F.coalesce("component", "doc").alias("component"))
+    several = rest.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    left = rest.join(several, "bucket", "left_semi").select("doc", "component").distinct()
+    more = similar_pairs(rare_links(left, sets, percent), sets, percent)
+    more = write_table(more, fresh_dir(spark, "similar"))
+    return connected_components(links.unionByName(more), "hub", "doc") if more.count() else components
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 24, rows: int = 4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each document.
@@ -166,8 +211,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.min("id").alias("doc"), F.first("bands").alias("bands"))
     classes = write_table(classes, fresh_dir(spark, "classes"))
     members = classes.select("doc", F.explode("bands").alias("bucket")).distinct()
-    links = similar_pairs(star_links(members), docs, shingle_words, percent)
-    components = connected_components(links, "hub", "doc")
+    components = similar_components(members, docs, shingle_words, percent)
     named = classes.join(components, classes.doc == components.node, "left").select(
         "key_a", "key_b", F.coalesce("component", "doc").alias("component_id"))
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
