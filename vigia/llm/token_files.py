@@ -9,10 +9,7 @@ finds a document or a position without opening other chunks.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +17,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigia.llm.batches import SLICE_CHARS, prepare_workers
-from vigia.llm.piece_cache import PieceCache
+from vigia.llm.batches import prepare_workers
+from vigia.llm.word_ids import byte_level_encoder, encoded_slices
 
 CHUNK_SCHEMA = ("shard int, chunk int, doc_ids array<long>, doc_tokens array<long>, n_ids long, "
                 "planes binary, plane_ends array<long>")
-_START = "\ud800"
-_LOOSE_SPACE = re.compile(r"\s ")
 
 
 def pack_planes(ids: np.ndarray, block: int, bits: bool, level: int = 3) -> tuple[bytes, list[int]]:
@@ -54,36 +49,6 @@ def unpack_planes(planes: bytes, ends: list[int], n: int, block: int, bits: bool
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint32)
 
 
-@lru_cache(maxsize=1)
-def byte_level_encoder(tokenizer: str):
-    """Encode lists of texts with a byte-level tokenizer of the tokenizers library, given as its JSON.
-
-    Such a tokenizer never joins a space with what stands before it, unless that
-    is white space too. So a text may be cut at its spaces, and the library
-    encodes each distinct piece once. Texts with a space after other white space
-    are encoded as they are.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    model = Tokenizer.from_str(tokenizer)
-    model.no_truncation()
-    model.no_padding()
-
-    def library(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
-
-    cache = PieceCache(lambda pieces: library([p[1:] if p[0:1] == _START else " " + p for p in pieces]), limit=150_000)
-
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        whole = [bool(_LOOSE_SPACE.search(t)) for t in texts]
-        cut = iter(cache.ids([(_START + t).split(" ") for t, w in zip(texts, whole, strict=True) if not w]))
-        rest = iter(library([t for t, w in zip(texts, whole, strict=True) if w]))
-        return [next(rest) if w else next(cut) for w in whole]
-
-    return encode
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id",
                       text_col: str = "text", chunk_ids: int = 1 << 18, block_ids: int = 1 << 16,
                       bits: bool = False) -> None:
@@ -114,17 +79,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                                               names=[x.split()[0] for x in CHUNK_SCHEMA.split(", ")])
 
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
-            step = max(1, int(len(batch) * SLICE_CHARS / max(texts.nbytes, 1)))
-            for i in range(0, len(batch), step):
-                part = [t or "" for t in texts.slice(i, step).to_pylist()]
-                for name, found in zip(ids.slice(i, step).to_pylist(), encode(part), strict=True):
-                    names.append(name)
-                    parts.append(np.append(found, np.uint32(end_id)))
-                    size += len(parts[-1])
-                    if size >= chunk_ids:
-                        yield close()
-                        names, parts, chunk, size = [], [], chunk + 1, 0
+            rows = batch.column(0).to_pylist()
+            for i, found in encoded_slices(batch.column(1), encode):
+                names.append(rows[i])
+                parts.append(np.append(found, np.uint32(end_id)))
+                size += len(parts[-1])
+                if size >= chunk_ids:
+                    yield close()
+                    names, parts, chunk, size = [], [], chunk + 1, 0
         if parts:
             yield close()
 
