@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vigia.llm.line_dedup import drop_common_lines
 from vigia.llm.mixing import mixed_sizes
 from vigia.llm.near_dedup import near_duplicates
+from vigia.llm.packing import pack_documents
 from vigia.llm.page_text import extract_main_text
 from vigia.llm.quality import judge_quality
 from vigia.llm.span_dedup import drop_repeated_spans
@@ -93,3 +94,9 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages that a document with a smaller id already has."""
     return drop_repeated_spans(read_table(spark, tables, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of the corpus lies in training sequences of 2048 tokens, and a checksum of its ids."""
+    packed = pack_documents(read_table(spark, tables, "documents"), tokenizer_json(WORD_TOKENIZER), max_tokens=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
