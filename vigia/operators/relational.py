@@ -7,21 +7,31 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigia.runtime import materialize
+
 _LOCAL_BITS = 33
 
 
+def _stored_in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted by ``order``, with each row's ``_id`` (partition and position in it), stored once.
+
+    Each global sort samples its own range limits, so positions and partition
+    offsets agree only if both are read from the same stored rows.
+    """
+    return materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+
+
 def dense_codes(values: DataFrame, col: str, code: str) -> DataFrame:
     """Zero-based rank of each distinct non-null value of ``col`` in code-point order.
 
-    The distinct values are range-partitioned and sorted by a global
-    ``orderBy``; each row's position inside its partition comes from
+    The distinct values are range-partitioned, sorted by a global ``orderBy``
+    and stored; each row's position inside its partition comes from
     ``monotonically_increasing_id`` and a small table of partition offsets
     (one row per partition) turns it into a global rank. No step gathers the
     dictionary into one task.
     """
-    d = (values.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull()).distinct()
-         .orderBy(F.col(col).cast("binary")))
-    d = d.withColumn("_id", F.monotonically_increasing_id())
+    d = values.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull()).distinct()
+    d = _stored_in_order(d, [F.col(col).cast("binary")])
     d = d.withColumn("_part", F.shiftright("_id", _LOCAL_BITS)).withColumn(
         "_local", F.col("_id") - F.shiftleft(F.col("_part"), _LOCAL_BITS))
     sizes = d.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -34,15 +44,15 @@ def dense_codes(values: DataFrame, col: str, code: str) -> DataFrame:
 def group_row_number(df: DataFrame, groups: list[str], order: list[Column], name: str = "row_number") -> DataFrame:
     """``row_number() over (partition by groups order by order)`` that never gathers a group in one task.
 
-    Rows are sorted globally by (groups, order), so range partitioning splits
-    a very large group across many tasks. Each row's position inside its
+    Rows are sorted globally by (groups, order) and stored, so range
+    partitioning splits a very large group across many tasks. Each row's position inside its
     partition comes from ``monotonically_increasing_id``; a table with one row
     per (partition, group) gives each group's first position in the partition
     and the rows of that group in earlier partitions, which turn the position
     into the row number within the whole group.
     """
     g = [F.col(c) for c in groups]
-    ranked = df.orderBy(*[c.asc_nulls_first() for c in g], *order).withColumn("_id", F.monotonically_increasing_id())
+    ranked = _stored_in_order(df, [*[c.asc_nulls_first() for c in g], *order])
     ranked = ranked.withColumn("_part", F.shiftright("_id", _LOCAL_BITS))
     spans = ranked.groupBy("_part", *groups).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
