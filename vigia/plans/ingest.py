@@ -9,6 +9,7 @@ from vigia.functions.dates import day_first_date
 from vigia.runtime import fresh_dir, read_table, write_table
 from vigia.sources.delivered import postal_records, raw_incidents, victim_rows
 from vigia.sources.landing import consolidate_families, export_period, land_periods
+from vigia.streaming.ingest import ingest_daily_counts, ingest_periods, replay_arrivals
 
 
 def load_raw_exports(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,6 +38,30 @@ def consolidate_exports(spark: SparkSession, tables: str) -> DataFrame:
                                 fresh_dir(spark, "consolidated"))
 
 
+def ingest_exports_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per export period, landed file by file as the exports arrived.
+
+    The load is stopped after its first batches and then resumed from its
+    checkpoint, as an interrupted nightly run is.
+    """
+    reports, base = read_table(spark, tables, "incident_reports"), fresh_dir(spark, "stream_landed")
+    replay_arrivals(reports, f"{base}/landing")
+    for stop_after in (2, None):
+        ingest_periods(spark, f"{base}/landing", reports.schema, f"{base}/table", f"{base}/received", f"{base}/checkpoint",
+                       files_per_batch=100, stop_after=stop_after)
+    return spark.read.parquet(f"{base}/table").groupBy("dataset", "year", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def daily_counts_incremental(spark: SparkSession, tables: str) -> DataFrame:
+    """Incidents per dataset and day, kept current as the exports arrived; interrupted and resumed like the landing."""
+    reports, base = read_table(spark, tables, "incident_reports"), fresh_dir(spark, "stream_daily")
+    replay_arrivals(reports, f"{base}/landing")
+    for stop_after in (2, None):
+        ingest_daily_counts(spark, f"{base}/landing", reports.schema, f"{base}/table", f"{base}/checkpoint",
+                            files_per_batch=100, stop_after=stop_after)
+    return spark.read.parquet(f"{base}/table").select("dataset", "occurred_on", "rows")
+
+
 def reporting_delay(spark: SparkSession, tables: str) -> DataFrame:
     """How many months after the incident each export carried it, per dataset.
 
@@ -77,3 +102,18 @@ SELECT * FROM (
               WHEN starts_with(split_part(SOURCE_FILE, '/', 1), 'roubo_') THEN 'roubo' END AS family
   FROM incident_reports) WHERE family IS NOT NULL
 """
+
+
+DAILY_COUNTS_INCREMENTAL_SQL = """
+SELECT split_part(SOURCE_FILE, '/', 1) AS dataset, CAST(try_strptime(DATAOCORRENCIA, '%d/%m/%Y') AS DATE) AS occurred_on,
+       count(*) AS rows
+FROM incident_reports WHERE try_strptime(DATAOCORRENCIA, '%d/%m/%Y') IS NOT NULL GROUP BY 1, 2
+"""
+
+INGEST_EXPORTS_INCREMENTAL_SQL = """
+SELECT regexp_extract(SOURCE_FILE, '^([^/]+)/year=([0-9]{4})/month=([0-9]{1,2})/', 1) AS dataset,
+       CAST(regexp_extract(SOURCE_FILE, '^([^/]+)/year=([0-9]{4})/month=([0-9]{1,2})/', 2) AS INTEGER) AS year,
+       CAST(regexp_extract(SOURCE_FILE, '^([^/]+)/year=([0-9]{4})/month=([0-9]{1,2})/', 3) AS INTEGER) AS month,
+       count(*) AS rows
+FROM incident_reports GROUP BY 1, 2, 3
+"""

@@ -1,7 +1,8 @@
 """Delivered files that a table holds as bytes: delimited text and workbooks, loaded into typed tables.
 
 A file can't be split, because a quoted field may hold line breaks, so each is
-read by one task and the files are what Spark spreads over the cluster.
+read by one task and the files are what Spark spreads over the cluster. The task
+decodes a file piece by piece and passes its records on in batches.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FloatType, LongType
+from pyspark.sql.types import DataType, DateType, FloatType, LongType, StringType, StructField, StructType
 
 from vigia.functions.dates import day_first_date
 from vigia.functions.numbers import decimal_point, whole_number
@@ -39,31 +42,40 @@ VICTIM_HEADERS = {"desc_tipolocal": "desc_tipo_local", "numero_logradouro": "num
                   "tipo_pessoa": "tp_pessoa", "data_nascimento_pessoa": "dt_nascimento_pessoa"}
 
 
-def split_records(content: bytes, columns: list[str], sep: str, encoding: str, header: bool) -> list[list[str | None]]:
+def split_records(content: bytes, columns: list[str], sep: str, encoding: str, header: bool) -> Iterator[list[str | None]]:
     """The records of one file, their fields in the order of ``columns``; missing and empty fields are None.
 
     With ``header`` the first record names the fields, otherwise they come in
     the order of ``columns``. Blank lines are no records.
     """
-    text = content.decode(encoding, "replace").removeprefix("﻿")
+    text = io.TextIOWrapper(io.BytesIO(content), encoding=encoding, errors="replace", newline="")
+    if text.read(1) != "\ufeff":
+        text.seek(0)
     csv.field_size_limit(sys.maxsize)
-    records = (r for r in csv.reader(io.StringIO(text, newline=""), delimiter=sep) if r)
+    records = (r for r in csv.reader(text, delimiter=sep) if r)
     names = [n.strip() for n in next(records, [])] if header else columns
     place = [names.index(c) if c in names else sys.maxsize for c in columns]
-    return [[(r[i] or None) if i < len(r) else None for i in place] for r in records]
+    for r in records:
+        yield [(r[i] or None) if i < len(r) else None for i in place]
 
 
 def delimited_records(files: DataFrame, columns: list[str], sep: str, encoding: str, header: bool,
-                      keep: list[str]) -> DataFrame:
+                      keep: list[str], batch_records: int = 5000) -> DataFrame:
     """One row per record of every file in ``content``: the file's ``keep`` columns and ``columns`` as text."""
     ship_package(files.sparkSession)
 
-    @F.pandas_udf("array<array<string>>")
-    def records(content: pd.Series) -> pd.Series:
-        return content.map(lambda c: split_records(c, columns, sep, encoding, header))
-
-    rows = files.select(*keep, F.explode(records("content")).alias("_r"))
-    return rows.select(*keep, *[F.get("_r", F.lit(i)).alias(c) for i, c in enumerate(columns)])
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, content in enumerate(batch.column(len(keep))):
+                found = split_records(content.as_py() or b"", columns, sep, encoding, header)
+                while part := list(islice(found, batch_records)):
+                    same = [batch.column(k).take(pa.array([i] * len(part))) for k in range(len(keep))]
+                    cells = [pa.array(c, type=pa.string()) for c in zip(*part, strict=True)]
+                    yield pa.RecordBatch.from_arrays([*same, *cells], names=[*keep, *columns])
+
+    kept = files.select(*keep, "content")
+    schema = StructType([*kept.schema.fields[:-1], *[StructField(c, StringType()) for c in columns]])
+    return kept.mapInArrow(records, schema)
 
 
 def _typed(c: Column, kind: DataType) -> Column:

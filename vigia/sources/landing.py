@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,18 @@ FAMILIES = ["furto", "roubo"]
 
 
 def consolidate_families(rows: DataFrame, target: str) -> DataFrame:
-    """Rows with their dataset and family, written as one consolidated dataset per family."""
-    ds = F.substring_index("SOURCE_FILE", "/", 1)
-    fam = F.when(F.startswith(ds, F.lit("furto_")), "furto").when(F.startswith(ds, F.lit("roubo_")), "roubo")
-    out = rows.select("*", ds.alias("dataset"), fam.alias("family")).where(F.col("family").isNotNull())
-    out.write.mode("overwrite").partitionBy("family").parquet(target)
-    return out
+    """Write the rows of each family with their dataset and family as one dataset, ``target/<family>``.
+
+    Returns both datasets together. The filter on the start of the file path
+    reaches the scan, so neither write reads the other family's row groups.
+    """
+    spark, found = rows.sparkSession, []
+    for family in FAMILIES:
+        mine = rows.where(F.col("SOURCE_FILE").startswith(f"{family}_"))
+        mine.select("*", F.substring_index("SOURCE_FILE", "/", 1).alias("dataset"), F.lit(family).alias("family")).write.mode(
+            "overwrite").parquet(f"{target}/{family}")
+        found.append(spark.read.parquet(f"{target}/{family}"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
