@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.operators.relational import dense_codes
+from vigia.operators.relational import group_row_number, unpivot_values
+from vigia.runtime import fresh_dir, write_table
 
 
 def hash_fraction(cols: list[Column], seed: int) -> Column:
@@ -16,39 +17,48 @@ def hash_fraction(cols: list[Column], seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 30)).cast("double") / float(1 << 30)
 
 
-def mode_value(df: DataFrame, col: str) -> Column:
-    """Most frequent non-null value of ``col`` (ties to the smallest) as a scalar subquery."""
-    return df.select(F.mode(col, True)).scalar()
+def category_codes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Dictionary of all categories: ``column``, ``value``, its dense ``code`` and whether it is the column's ``mode``.
+
+    Codes count from 0 in code-point order. The mode is the most frequent value,
+    the smallest of several. One aggregate over ``df`` serves all columns.
+    """
+    counts = unpivot_values(df, columns).where(F.col("value").isNotNull()).groupBy("column", "value").agg(
+        F.count(F.lit(1)).alias("_n"))
+    numbered = group_row_number(counts, ["column"], [F.col("value")], "_place")
+    first = numbered.groupBy("column").agg(F.min_by("_place", F.struct(-F.col("_n"), "_place")).alias("_mode"))
+    return numbered.join(first, "column").select("column", "value", (F.col("_place") - 1).alias("code"),
+                                                 (F.col("_place") == F.col("_mode")).alias("mode"))
 
 
 def sparse_one_hot_features(df: DataFrame, categorical: list[str], numeric: list[str], keep: list[str]) -> DataFrame:
     """Sparse feature vectors: one indicator per category (first category dropped), then scaled numbers.
 
-    Categories are coded by dense rank in code-point order; block sizes and the
-    numeric means and population deviations are scalar subqueries, so every
-    row is encoded independently. Output columns: ``keep``, size, indices, values.
+    A missing category takes the column's most frequent one. ``df`` is stored
+    once; one dictionary gives the categories' codes, and one row of statistics
+    the block sizes, modes, means and population deviations. Output columns:
+    ``keep``, size, indices, values.
     """
-    out = df
-    offset: Column = F.lit(0)
-    idx_parts, val_parts = [], []
+    spark = df.sparkSession
+    df = write_table(df.select(*keep, *categorical, *numeric), fresh_dir(spark, "feature_rows"))
+    codes = write_table(category_codes(df, categorical), fresh_dir(spark, "category_codes"))
+    blocks = {r.column: r for r in codes.groupBy("column").agg(
+        F.max("code").alias("size"), F.max(F.when(F.col("mode"), F.col("code"))).alias("mode")).collect()}
+    moments = df.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in numeric for f in (F.avg, F.stddev_pop)]).first()
+    out, offset, parts = df, 0, []
     for c in categorical:
-        codes = dense_codes(df, c, f"_{c}_code")
-        out = out.join(codes, c, "left")
-        size = codes.select(F.count(F.lit(1)) - 1).scalar()
-        code = F.col(f"_{c}_code")
-        idx_parts.append(F.when(code > 0, offset + code - 1))
-        val_parts.append(F.when(code > 0, F.lit(1.0)))
-        offset = offset + size
+        found = codes.where(F.col("column") == c).select(F.col("value").alias(f"_{c}"), F.col("code").alias(f"_{c}_code"))
+        out = out.join(found, F.col(c) == F.col(f"_{c}"), "left")
+        if c in blocks:
+            code = F.coalesce(F.col(f"_{c}_code"), F.lit(blocks[c].mode))
+            parts.append(F.when(code > 0, F.struct((offset + code - 1).alias("i"), F.lit(1.0).alias("x"))))
+            offset += blocks[c].size
     for i, c in enumerate(numeric):
-        mean = df.select(F.avg(c)).scalar()
-        std = df.select(F.stddev_pop(c)).scalar()
-        z = F.try_divide(F.col(c) - mean, std)
-        idx_parts.append(F.when(z != 0, offset + i))
-        val_parts.append(F.when(z != 0, z))
-    size = offset + len(numeric)
-    return out.select(*keep, size.cast("int").alias("size"),
-                      F.array_compact(F.array(*idx_parts)).cast("array<int>").alias("indices"),
-                      F.array_compact(F.array(*val_parts)).alias("values"))
+        z = F.try_divide(F.col(c) - F.lit(moments[f"avg_{c}"]), F.lit(moments[f"stddev_pop_{c}"]))
+        parts.append(F.when(z != 0, F.struct(F.lit(offset + i).alias("i"), z.alias("x"))))
+    cells = F.array_compact(F.array(*parts))
+    return out.select(*keep, F.lit(offset + len(numeric)).alias("size"),
+                      F.transform(cells, lambda c: c.i.cast("int")).alias("indices"), F.transform(cells, lambda c: c.x).alias("values"))
 
 
 def silhouette(points: DataFrame, x: str, y: str, label: str) -> DataFrame:

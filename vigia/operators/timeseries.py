@@ -78,29 +78,22 @@ def seasonal_decompose(series: DataFrame, key: str, day: str, period: int = 30)
 def autocorrelation(series: DataFrame, key: str, day: str) -> DataFrame:
     """Sample autocorrelation per key for lags 0..min(10·log10 n, n − 1) with Bartlett half-widths.
 
-    All lagged products come from one ordered window pass per series (one
-    ``lag`` column per lag, the largest lag being a scalar read from the data),
-    then a single aggregate sums them per key.
+    Each series becomes one sorted array of deviations, no longer than the
+    calendar has days. A lag's products are those of the array with itself,
+    shifted by the lag.
     """
-    s = with_index(series, key, day)
-    s = s.withColumn("_dev", F.col("y") - F.avg("y").over(Window.partitionBy(key)))
-    s = s.withColumn("_L", F.least(F.floor(10 * F.log10(F.col("n").cast("double"))), F.col("n") - 1).cast("int"))
-    # Read twice (for the largest lag, then for the products): stored once.
-    s = materialize(s)
-    top = s.agg(F.max("_L")).collect()[0][0]
-    top = int(top) if top is not None else 0
-    w = Window.partitionBy(key).orderBy("i")
-    dev = F.col("_dev")
-    lagged = s.select(key, "n", "_L", "_dev", *[(dev * F.lag(dev, k).over(w)).alias(f"_p{k}") for k in range(1, top + 1)])
-    sums = lagged.groupBy(key).agg(F.first("n").alias("n"), F.first("_L").alias("_L"),
-                                   F.sum(dev * dev).alias("_s0"), *[F.sum(f"_p{k}").alias(f"_s{k}")
-                                                                    for k in range(1, top + 1)])
-    ss = F.col("_s0")
-    rows = F.array(*[F.struct(F.lit(k).alias("lag"), F.when(ss > 0, F.col(f"_s{k}") / ss).alias("acf"))
-                     for k in range(0, top + 1)])
-    acf = sums.select(key, "n", "_L", F.inline(rows)).where(F.col("lag") <= F.col("_L"))
-    wl = Window.partitionBy(key).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
-    cum = F.sum(F.when(F.col("lag") >= 1, F.col("acf") * F.col("acf")).otherwise(0.0)).over(wl)
+    days = F.array_sort(F.collect_list(F.struct(F.col(day).alias("day"), F.col("y").cast("double").alias("y"))))
+    s = series.groupBy(key).agg(days.alias("_days"), F.avg("y").alias("_mean"), F.count(F.lit(1)).alias("n"))
+    s = s.select(key, "n", F.transform("_days", lambda x: x.y - F.col("_mean")).alias("_dev"))
+    top = F.least(F.floor(10 * F.log10(F.col("n").cast("double"))), F.col("n") - 1).cast("int")
+    s = s.select(key, "n", "_dev", F.explode(F.sequence(F.lit(0), top)).alias("lag"))
+    length = (F.col("n") - F.col("lag")).cast("int")
+    products = F.zip_with(F.slice("_dev", F.lit(1), length), F.slice("_dev", F.col("lag") + 1, length), lambda a, b: a * b)
+    s = s.select(key, "n", "lag", F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("_s"))
+    whole = Window.partitionBy(key).orderBy("lag")
+    total = F.first("_s").over(whole)
+    acf = s.select(key, "n", "lag", F.when(total > 0, F.col("_s") / total).alias("acf"))
+    before = F.sum(F.when(F.col("lag") >= 1, F.col("acf") ** 2)).over(whole.rowsBetween(Window.unboundedPreceding, -1))
     band = F.when((F.col("lag") >= 1) & F.col("acf").isNotNull(),
-                  1.96 * F.sqrt((1 + 2 * F.coalesce(cum, F.lit(0.0))) / F.col("n")))
-    return acf.select(key, F.col("lag").cast("int").alias("lag"), "acf", band.alias("band"))
+                  1.96 * F.sqrt((1 + 2 * F.coalesce(before, F.lit(0.0))) / F.col("n")))
+    return acf.select(key, "lag", "acf", band.alias("band"))

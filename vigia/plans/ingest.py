@@ -41,14 +41,14 @@ def consolidate_exports(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_exports_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per export period, landed file by file as the exports arrived.
 
-    The load is stopped after its first batches and then resumed from its
+    The load is stopped after its first batch and then resumed from its
     checkpoint, as an interrupted nightly run is.
     """
     reports, base = read_table(spark, tables, "incident_reports"), fresh_dir(spark, "stream_landed")
     replay_arrivals(reports, f"{base}/landing")
-    for stop_after in (2, None):
+    for stop_after in (1, None):
         ingest_periods(spark, f"{base}/landing", reports.schema, f"{base}/table", f"{base}/received", f"{base}/checkpoint",
-                       files_per_batch=100, stop_after=stop_after)
+                       files_per_batch=250, stop_after=stop_after)
     return spark.read.parquet(f"{base}/table").groupBy("dataset", "year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -56,9 +56,9 @@ def daily_counts_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """Incidents per dataset and day, kept current as the exports arrived; interrupted and resumed like the landing."""
     reports, base = read_table(spark, tables, "incident_reports"), fresh_dir(spark, "stream_daily")
     replay_arrivals(reports, f"{base}/landing")
-    for stop_after in (2, None):
+    for stop_after in (1, None):
         ingest_daily_counts(spark, f"{base}/landing", reports.schema, f"{base}/table", f"{base}/checkpoint",
-                            files_per_batch=100, stop_after=stop_after)
+                            files_per_batch=250, stop_after=stop_after)
     return spark.read.parquet(f"{base}/table").select("dataset", "occurred_on", "rows")
 
 

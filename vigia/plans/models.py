@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import time
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import quarter_index, weekday_mon0
 from vigia.functions.numbers import decimal_comma
 from vigia.operators import models as MO
+from vigia.operators.trees import TreeFit, encode_features, feature_array, grow_trees, tree_prediction
 from vigia.plans.forecasting import daily_incident_counts
 from vigia.plans.scoring import scored_with_hour
 from vigia.runtime import fresh_dir, output_dir, read_table, write_table
@@ -34,9 +31,7 @@ def vehicle_theft_points(spark: SparkSession, tables: str) -> DataFrame:
 
 def prepare_vehicle_features(spark: SparkSession, tables: str) -> DataFrame:
     """Sparse study features per vehicle theft: mode-imputed one-hot categories and standardized coordinates."""
-    p = vehicle_theft_points(spark, tables)
-    p = p.withColumns({c: F.coalesce(F.col(c), MO.mode_value(p, c)) for c in VEHICLE_CATEGORIES})
-    return MO.sparse_one_hot_features(p, VEHICLE_CATEGORIES, ["lat", "lon"], ["NUM_BO", "ANO_BO"])
+    return MO.sparse_one_hot_features(vehicle_theft_points(spark, tables), VEHICLE_CATEGORIES, ["lat", "lon"], ["NUM_BO", "ANO_BO"])
 
 
 def _labeled_points(spark: SparkSession, tables: str, k: int = 10, seed: int = 0, starts: int = 3) -> DataFrame:
@@ -83,120 +78,86 @@ def _calendar_features(df: DataFrame) -> DataFrame:
                            "quarter": quarter_index(F.month(d)).cast("double"), "dom": F.dayofmonth(d).cast("double")})
 
 
-def _fit_and_score(train: DataFrame, test: DataFrame, stages: list, depth: int, leaf: int):
-    tree = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=depth, minInstancesPerNode=leaf,
-                                 seed=42)
-    model = Pipeline(stages=stages + [tree]).fit(train)
-    return model, model.transform(test)
-
-
 def fit_count_tree(spark: SparkSession, tables: str, seed: int = 7) -> DataFrame:
-    """Regression trees of daily counts from calendar features, per city-day and statewide per day."""
-    series = daily_incident_counts(spark, tables)
-    city_day = _calendar_features(series).withColumn("label", F.col("y").cast("double")).withColumn(
-        "_u", MO.hash_fraction([F.col("cidade"), F.col("day")], seed))
-    day = _calendar_features(series.groupBy("day").agg(F.sum("y").alias("y"))).withColumn(
-        "label", F.col("y").cast("double")).withColumn("_u", MO.hash_fraction([F.lit("day"), F.col("day")], seed))
-    cal = ["weekday", "month", "quarter", "dom"]
+    """Regression trees of daily counts from calendar features, per city-day and statewide per day.
+
+    A quarter of the city-days and of the days, by a seeded hash, only tests the trees.
+    """
+    series = write_table(daily_incident_counts(spark, tables), fresh_dir(spark, "series"))
+    calendar = ["weekday", "month", "quarter", "dom"]
     results = []
-    specs = [("city_day", city_day, 2, 100,
-              [StringIndexer(inputCol="cidade", outputCol="_ci", handleInvalid="keep"),
-               OneHotEncoder(inputCol="_ci", outputCol="_co", dropLast=False),
-               VectorAssembler(inputCols=cal + ["_co"], outputCol="features")]),
-             ("day", day, 3, 50, [VectorAssembler(inputCols=cal, outputCol="features")])]
-    for grain, df, depth, leaf, stages in specs:
-        df = df.persist()
-        train, test = df.where(F.col("_u") >= 0.25), df.where(F.col("_u") < 0.25)
-        _, pred = _fit_and_score(train, test, stages, depth, leaf)
-        m = MO.regression_metrics(pred, "label", "prediction").collect()[0]
-        results.append((grain, train.count(), test.count(), m.mse, m.mae, m.r2))
-        df.unpersist()
+    for grain, keys, categorical, depth, leaf in [("city_day", ["cidade", "day"], ["cidade"], 2, 100), ("day", ["day"], [], 3, 50)]:
+        counts = _calendar_features(series.groupBy(*keys).agg(F.sum("y").alias("y")))
+        tests = (MO.hash_fraction([F.lit(grain), *map(F.col, keys)], seed) < 0.25).cast("int")
+        rows, _ = encode_features(counts.withColumn("fold", tests), categorical, calendar)
+        rows = write_table(rows.select("x", "y", "fold"), fresh_dir(spark, "count_rows"))
+        fit = TreeFit(grain, (*categorical, *calendar), depth, leaf, held_out=1)
+        trees = grow_trees(rows, [fit], categorical, calendar, F.col("fold"))
+        scored = rows.select("fold", "y", tree_prediction(trees.nodes, len(categorical))("x").alias("prediction"))
+        m = {r.fold: r for r in MO.regression_metrics(scored, "y", "prediction", by=["fold"]).collect()}
+        test = m.get(1)
+        results.append((grain, m[0].rows if 0 in m else 0, test.rows if test else 0, *([test.mse, test.mae, test.r2] if test else [None] * 3)))
     return spark.createDataFrame(results, "grain string, train_rows long, test_rows long, test_mse double, "
                                           "test_mae double, test_r2 double")
 
 
-# Feature sets of the four scoring trees.
-TREE_FEATURES = {
-    "basic": (["cidade", "bairro"], ["estacao", "periodo"]),
-    "calendar": (["cidade", "bairro"], ["estacao", "periodo", "mes", "dia", "hora"]),
-    "street": (["cidade", "bairro", "logradouro"], ["estacao", "periodo", "mes", "dia", "hora"]),
-    "all": (["cidade", "bairro", "logradouro"],
-            ["estacao", "periodo", "mes", "dia", "hora", "ano", "densidade", "idh", "mes_sin", "mes_cos",
-             "dia_sin", "dia_cos"]),
-}
+TREE_CATEGORIES = ["cidade", "bairro", "logradouro"]
+TREE_NUMBERS = ["estacao", "periodo", "mes", "dia", "hora", "ano", "densidade", "idh", "mes_sin", "mes_cos", "dia_sin", "dia_cos"]
+# Features of the four scoring trees; each one adds to those of the tree before.
+_BASIC = ("cidade", "bairro", "estacao", "periodo")
+_CALENDAR = (*_BASIC, "mes", "dia", "hora")
+_STREET = (*_CALENDAR, "logradouro")
+TREE_FEATURES = {"basic": _BASIC, "calendar": _CALENDAR, "street": _STREET, "all": (*TREE_CATEGORIES, *TREE_NUMBERS)}
 
 
 def score_tree_input(spark: SparkSession, tables: str) -> DataFrame:
     """Street-grain scored rows with the hour and the target ``pontos / max(pontos)``."""
     s = scored_with_hour(spark, tables, street=True)
     top = s.select(F.max("pontos")).scalar()
-    return s.withColumn("label", F.try_divide(F.col("pontos").cast("double"), top))
-
+    return s.withColumn("y", F.try_divide(F.col("pontos").cast("double"), top))
 
-def _encoders(categorical: list[str], numeric: list[str]) -> list:
-    stages = []
-    for c in categorical:
-        stages += [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep"),
-                   OneHotEncoder(inputCol=f"_{c}_i", outputCol=f"_{c}_v", dropLast=False)]
-    stages.append(VectorAssembler(inputCols=[f"_{c}_v" for c in categorical] + numeric, outputCol="features"))
-    return stages
 
-
-def train_score_trees(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit the four scoring trees on all rows, save each with its encoders, and report in-sample fit."""
-    data = score_tree_input(spark, tables).persist()
-    n = data.count()
-    rows = []
-    for name, (cat, num) in TREE_FEATURES.items():
-        model, pred = _fit_and_score(data, data, _encoders(cat, num), 20, 100)
-        model.write().overwrite().save(f"{output_dir(spark, 'score_trees', tables)}/{name}")
-        tree = model.stages[-1]
-        m = MO.regression_metrics(pred, "label", "prediction").collect()[0]
-        rows.append((name, n, m.r2, tree.depth, (tree.numNodes + 1) // 2))
-    data.unpersist()
-    return spark.createDataFrame(rows, "model string, train_rows long, r2 double, depth int, leaves int")
-
-
-def load_score_tree(path: str) -> PipelineModel:
-    """A saved scoring tree with its category encoders."""
-    return PipelineModel.load(path)
+def train_score_trees(spark: SparkSession, tables: str, max_depth: int = 20, min_leaf: int = 100) -> DataFrame:
+    """Fit the four scoring trees on all rows, save each with its category codes, and report in-sample fit."""
+    rows, codes = encode_features(score_tree_input(spark, tables), TREE_CATEGORIES, TREE_NUMBERS)
+    fits = [TreeFit(name, features, max_depth, min_leaf) for name, features in TREE_FEATURES.items()]
+    trees = grow_trees(rows, fits, TREE_CATEGORIES, TREE_NUMBERS)
+    results = []
+    for name, features in TREE_FEATURES.items():
+        folder = f"{output_dir(spark, 'score_trees', tables)}/{name}"
+        trees.nodes.where(F.col("tree") == name).write.mode("overwrite").parquet(f"{folder}/nodes")
+        codes.where(F.col("column").isin(*features)).write.mode("overwrite").parquet(f"{folder}/codes")
+        last = max((d for n, d in trees.errors if n == name), default=None)
+        e = trees.errors.get((name, last), {"rows": 0, "seen_r2": None, "depth": 0, "leaves": 0})
+        results.append((name, e["rows"], e["seen_r2"], e["depth"], e["leaves"]))
+    return spark.createDataFrame(results, "model string, train_rows long, r2 double, depth int, leaves int")
 
 
-def tune_score_tree(spark: SparkSession, tables: str, folds: int = 5, seed: int = 42, threads: int = 4) -> DataFrame:
+def tune_score_tree(spark: SparkSession, tables: str, folds: int = 5, seed: int = 42) -> DataFrame:
     """Five-fold cross-validation of 36 depth and leaf-size pairs for the full scoring tree.
 
-    Folds come from a seeded hash of each row; encoders are fitted once on all
-    rows (category lists carry no target information), and the 180 fits run as
-    concurrent Spark jobs. The best candidate is saved with the results.
+    Folds come from a seeded hash of each row. One deep tree per fold and leaf
+    size is grown, all 20 together; cut at a smaller depth it is the tree of
+    that depth. A candidate's fit time is its share of the time that the levels
+    up to its depth took. The best candidate is saved with the results.
     """
-    cat, num = TREE_FEATURES["all"]
+    depths, leaves = range(10, 27, 2), range(100, 251, 50)
     data = score_tree_input(spark, tables)
-    cols = [F.col(c) for c in data.columns]
-    enc = Pipeline(stages=_encoders(cat, num)).fit(data)
-    ready = enc.transform(data).withColumn("_fold", (MO.hash_fraction(cols, seed) * folds).cast("int")).select(
-        "features", "label", "_fold").persist()
-    grid = [(d, leaf) for d in range(10, 27, 2) for leaf in range(100, 251, 50)]
-
-    def run(task):
-        depth, leaf, fold = task
-        train, test = ready.where(F.col("_fold") != fold), ready.where(F.col("_fold") == fold)
-        t0 = time.perf_counter()
-        model = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=leaf, seed=42).fit(train)
-        secs = time.perf_counter() - t0
-        m = MO.regression_metrics(model.transform(test), "label", "prediction").collect()[0]
-        return depth, leaf, fold, m.r2, secs
-
-    with ThreadPoolExecutor(threads) as pool:
-        scores = list(pool.map(run, [(d, leaf, f) for d, leaf in grid for f in range(folds)]))
-    ready.unpersist()
-    res = spark.createDataFrame(scores, "max_depth int, min_leaf int, fold int, r2 double, secs double")
-    out = res.groupBy("max_depth", "min_leaf").agg(F.avg("r2").alias("mean_r2"),
-                                                   F.avg("secs").alias("mean_fit_seconds"))
-    best = out.orderBy(F.col("mean_r2").desc_nulls_last(), "max_depth", "min_leaf").limit(1)
-    out.withColumn("best", F.lit(False)).join(best.select("max_depth", "min_leaf", F.lit(True).alias("_b")),
-                                              ["max_depth", "min_leaf"], "left").select(
-        "max_depth", "min_leaf", "mean_r2", "mean_fit_seconds", F.coalesce("_b", F.lit(False)).alias("best")
-    ).write.mode("overwrite").parquet(fresh_dir(spark, "score_tree_tuning"))
+    data = data.withColumn("fold", (MO.hash_fraction([F.col(c) for c in data.columns], seed) * folds).cast("int"))
+    rows, _ = encode_features(data, TREE_CATEGORIES, TREE_NUMBERS)
+    fits = [TreeFit(f"{leaf}/{k}", TREE_FEATURES["all"], max(depths), leaf, held_out=k) for leaf in leaves for k in range(folds)]
+    errors = grow_trees(rows, fits, TREE_CATEGORIES, TREE_NUMBERS, F.col("fold")).errors
+    found = []
+    for leaf in leaves:
+        trees = [{d: e for (name, d), e in errors.items() if name == f"{leaf}/{k}"} for k in range(folds)]
+        for depth in depths:
+            cut = [t[min(depth, max(t))] for t in trees if t]
+            scores = [e["held_out_r2"] for e in cut if e["held_out_r2"] is not None]
+            found.append((depth, leaf, sum(scores) / len(scores) if scores else None, sum(e["seconds"] for e in cut) / max(len(cut), 1)))
+    out = spark.createDataFrame(found, "max_depth int, min_leaf int, mean_r2 double, mean_fit_seconds double")
+    best = max(found, key=lambda r: (r[2] is not None, r[2], -r[0], -r[1]))
+    is_best = (F.col("max_depth") == best[0]) & (F.col("min_leaf") == best[1])
+    out.withColumn("best", is_best).write.mode("overwrite").parquet(fresh_dir(spark, "score_tree_tuning"))
     return out
 
 
@@ -208,16 +169,17 @@ def score_model_evaluation(spark: SparkSession, tables: str, k: int = 30) -> Dat
     (neighborhood), and the ``k`` ``largest_errors``. The tree saved by the
     training job is reused when present.
     """
-    data = score_tree_input(spark, tables)
-    path = f"{output_dir(spark, 'score_trees', tables)}/all"
+    folder = f"{output_dir(spark, 'score_trees', tables)}/all"
     try:
-        model = PipelineModel.load(path)
-    except Exception as exc:  # not trained yet for these tables
-        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+        nodes = spark.read.parquet(f"{folder}/nodes")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        cat, num = TREE_FEATURES["all"]
-        model, _ = _fit_and_score(data, data.limit(0), _encoders(cat, num), 20, 100)
-    pred = model.transform(data).select("periodo", "estacao", "mes", "bairro", "location", "ano", "dia", "label",
+        train_score_trees(spark, tables)
+        nodes = spark.read.parquet(f"{folder}/nodes")
+    data = feature_array(score_tree_input(spark, tables), TREE_CATEGORIES, TREE_NUMBERS, spark.read.parquet(f"{folder}/codes"))
+    data = data.withColumn("prediction", tree_prediction(nodes, len(TREE_CATEGORIES))("x")).withColumnRenamed("y", "label")
+    pred = data.select("periodo", "estacao", "mes", "bairro", "location", "ano", "dia", "label",
                                         "prediction").persist()
     m = MO.regression_metrics(pred, "label", "prediction").select(
         F.lit("overall").alias("section"), F.lit(None).cast("string").alias("key"), "rows",

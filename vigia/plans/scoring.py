@@ -83,17 +83,18 @@ def build_location_dimension(spark: SparkSession, tables: str) -> DataFrame:
 
 def encode_scored_incidents(spark: SparkSession, tables: str) -> DataFrame:
     """Scored rows at street and neighborhood grain with place names swapped for integer codes."""
-    dim = build_location_dimension(spark, tables)
+    street_rows = frequency_points_street(spark, tables)
+    dim = write_table(location_dimension(street_rows), fresh_dir(spark, "location_dimension"))
     loc = dim.select("location", "location_code")
     nb = dim.select(F.concat("cidade", F.lit("|"), "bairro").alias("bairro"), "neighborhood_code").distinct()
     city = dim.select("cidade", "city_code").distinct()
     features = ["estacao", "ano", "mes", "dia", "periodo", "densidade", "idh",
                 "mes_sin", "mes_cos", "dia_sin", "dia_cos", "pontos"]
-    street = (frequency_points_street(spark, tables).join(loc, "location", "left")
-              .join(nb, "bairro", "left").join(F.broadcast(city), "cidade", "left")
+    street = (street_rows.join(loc, "location", "left")
+              .join(nb, "bairro", "left").join(city, "cidade", "left")
               .select(F.lit("street").alias("grain"), "location_code", "neighborhood_code", "city_code", *features))
     hood = (frequency_points_neighborhood(spark, tables)
-            .join(nb, "bairro", "left").join(F.broadcast(city), "cidade", "left")
+            .join(nb, "bairro", "left").join(city, "cidade", "left")
             .select(F.lit("neighborhood").alias("grain"), F.lit(None).cast("int").alias("location_code"),
                     "neighborhood_code", "city_code", *features))
     return street.unionByName(hood)
