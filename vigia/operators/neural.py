@@ -4,11 +4,11 @@ The model maps a neighborhood code to a 5-wide learned embedding, joins it
 with 7 standardized date features, and passes both through 32 ReLU units to
 one sigmoid output, trained on mean absolute error with Adam.
 
-Each step sums the gradient over all rows in Spark: every partition adds up its
-own in ``mapInPandas``, an aggregate adds up the partitions, and the driver
-moves the weights with Adam. So the fit is the same for any number of
-partitions. Only the model (its size bounded by the code dictionary) ever
-reaches the driver.
+In an epoch, each shard of at most ``SHARD_ROWS`` rows trains a copy of the model in
+batches of 1000, and an aggregate averages the copies, weighted by the rows that
+each saw. Rows are dealt to shards and ordered by a hash of their values, so the
+fit is the same for any number of partitions. Only the model (its size bounded by
+the code dictionary) ever reaches the driver.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StructField, StructType
 
 EMBED = 5
 HIDDEN = 32
+BATCH_ROWS = 1000
+SHARD_ROWS = 64_000
 DATE_FEATURES = ["estacao", "ano", "mes_sin", "mes_cos", "dia_sin", "dia_cos", "periodo"]
 
 
@@ -85,31 +87,6 @@ def dense_size() -> int:
     return fan_in * HIDDEN + HIDDEN + HIDDEN + 1
 
 
-def gradient(rows: DataFrame, params: dict[str, np.ndarray]) -> np.ndarray:
-    """Gradient of the summed absolute error over all rows, as one flat vector in the order of :func:`flatten`."""
-    num_codes, ndense = len(params["E"]), dense_size()
-    shared = rows.sparkSession.sparkContext.broadcast(params)
-
-    def run(batches):
-        total, touched = np.zeros(ndense + num_codes * EMBED), np.zeros(num_codes, dtype=bool)
-        for pdf in batches:
-            codes = pdf["code"].to_numpy(dtype=np.int64)
-            if len(codes):
-                g, demb = _grads(shared.value, codes, np.stack(pdf["x"].to_numpy()), pdf["y"].to_numpy(dtype=float))
-                g["E"] = np.zeros((num_codes, EMBED))
-                np.add.at(g["E"], codes, demb)
-                total += flatten(g) * len(codes)
-                touched[codes] = True
-        used = np.concatenate([np.arange(ndense), (ndense + np.nonzero(touched)[0][:, None] * EMBED + np.arange(EMBED)).ravel()])
-        yield pd.DataFrame({"pid": used, "g": total[used]})
-
-    sums = rows.mapInPandas(run, "pid long, g double").groupBy("pid").agg(F.sum("g").alias("g")).toPandas()
-    shared.unpersist()
-    out = np.zeros(ndense + num_codes * EMBED)
-    out[sums["pid"].to_numpy()] = sums["g"].to_numpy()
-    return out
-
-
 class Adam:
     """Adam's moments for a flat weight vector, kept through the whole training."""
 
@@ -123,6 +100,38 @@ class Adam:
         return weights - self.rate * (self.m / (1 - 0.9 ** self.t)) / (np.sqrt(self.v / (1 - 0.999 ** self.t)) + 1e-9)
 
 
+def train_epoch(rows: DataFrame, params: dict[str, np.ndarray], rate: float, seed: int) -> dict[str, np.ndarray]:
+    """The model after one pass over ``rows`` (``shard``, ``place``, ``code``, ``x``, ``y``) in batches of ``BATCH_ROWS``.
+
+    ``place`` orders the rows of a shard before ``seed`` shuffles them. An
+    embedding is averaged over the shards that have its code.
+    """
+    num_codes, ndense = len(params["E"]), dense_size()
+    shared = rows.sparkSession.sparkContext.broadcast(params)
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("place").sample(frac=1, random_state=seed + int(key[0]))
+        codes, x = pdf["code"].to_numpy(dtype=np.int64), np.stack(pdf["x"].to_numpy())
+        y, weights = pdf["y"].to_numpy(dtype=float), flatten(shared.value)
+        adam = Adam(len(weights), rate)
+        for i in range(0, len(y), BATCH_ROWS):
+            part = slice(i, i + BATCH_ROWS)
+            g, demb = _grads(unflatten(weights, num_codes), codes[part], x[part], y[part])
+            g["E"] = np.zeros((num_codes, EMBED))
+            np.add.at(g["E"], codes[part], demb)
+            weights = adam.step(weights, flatten(g))
+        seen = np.concatenate([np.full(ndense, len(y)), np.repeat(np.bincount(codes, minlength=num_codes), EMBED)])
+        used = np.flatnonzero(seen)
+        return pd.DataFrame({"pid": used, "n": seen[used], "w": weights[used] * seen[used]})
+
+    sums = rows.groupBy("shard").applyInPandas(run, "pid long, n long, w double").groupBy("pid").agg(
+        (F.sum("w") / F.sum("n")).alias("w")).toPandas()
+    shared.unpersist()
+    out = flatten(params)
+    out[sums["pid"].to_numpy()] = sums["w"].to_numpy()
+    return unflatten(out, num_codes)
+
+
 def evaluate(rows: DataFrame, params: dict[str, np.ndarray]) -> DataFrame:
     """Sum of absolute, squared and percentage errors per split, computed on executors."""
     shared = rows.sparkSession.sparkContext.broadcast(params)
@@ -153,3 +162,27 @@ def predict_frame(df: DataFrame, params: dict[str, np.ndarray], out: str = "risk
             yield pdf
 
     return df.mapInPandas(run, schema)
+
+
+def predict_dates(places: DataFrame, params: dict[str, np.ndarray], dates: pd.DataFrame, out: str = "risk") -> DataFrame:
+    """Predicted risk of every place (``code``) on every row of ``dates`` (``day``, ``shift`` and the standardized ``x``).
+
+    The first layer is linear, so its parts for a place and for a date are each
+    computed once and only added here.
+    """
+    schema = StructType(list(places.schema.fields) + [
+        StructField("day", DateType()), StructField("shift", IntegerType()), StructField(out, DoubleType())])
+    of_date = np.stack(dates["x"].to_numpy()) @ params["W1"][EMBED:] + params["b1"]
+    labels = dates[["day", "shift"]]
+    shared = places.sparkSession.sparkContext.broadcast((params["E"] @ params["W1"][:EMBED], of_date, params["W2"], params["b2"], labels))
+
+    def run(batches):
+        of_place, of_date, w2, b2, labels = shared.value
+        for pdf in batches:
+            for i, code in enumerate(pdf["code"].to_numpy(dtype=np.int64)):
+                layer = np.maximum(of_place[code] + of_date, 0.0)
+                rows = pdf.iloc[np.full(len(labels), i)].reset_index(drop=True)
+                risk = 1.0 / (1.0 + np.exp(-(layer @ w2 + b2)[:, 0]))
+                yield pd.concat([rows, labels], axis=1).assign(**{out: risk})
+
+    return places.mapInPandas(run, schema)
