@@ -1,4 +1,4 @@
-"""Near-duplicate documents: one-permutation MinHash, banded buckets and links from their central documents."""
+"""Near-duplicate documents: one-permutation MinHash, banded buckets and star-shaped links."""
 
 from __future__ import annotations
 
@@ -51,14 +51,14 @@ def _probes(bins: int) -> np.ndarray:
     return np.argsort(keys, axis=0, kind="stable")
 
 
-def signatures(value: np.ndarray, owner: np.ndarray, n: int, bins: int) -> np.ndarray:
+def signatures(value: np.ndarray, owner: np.ndarray, n: int, bins: int, seed: int = 99) -> np.ndarray:
     """One-permutation MinHash: the least hash in each of ``bins`` equal ranges, for each of ``n`` sets.
 
     An empty bin copies the value of the first filled bin in its own random
     probing order (optimal densification), so each bin of two sets agrees with a
     probability equal to their Jaccard similarity, nearly independently.
     """
-    value = mix64(value, 99)
+    value = mix64(value, seed)
     filled = np.full(n * bins, _FREE, dtype=np.uint64)
     np.minimum.at(filled, owner * bins + (value % np.uint64(bins)).astype(np.int64), value)
     filled = filled.reshape(n, bins)
@@ -74,6 +74,15 @@ def signatures(value: np.ndarray, owner: np.ndarray, n: int, bins: int) -> np.nd
     return full
 
 
+def band_keys(value: np.ndarray, owner: np.ndarray, n: int, bands: int, rows: int, seed: int = 99) -> np.ndarray:
+    """A key for each of ``bands`` bands of ``rows`` bins, for each of ``n`` sets."""
+    sig = signatures(value, owner, n, bands * rows, seed).reshape(n, bands, rows)
+    band = np.broadcast_to(np.arange(bands, dtype=np.uint64), (n, bands)).copy()
+    for k in range(rows):
+        band = mix64(band ^ sig[:, :, k], k)
+    return band.view(np.int64)
+
+
 def sketches(words: int, bands: int, rows: int):
     """A column function from a text to its number of shingles, a 128-bit key of their set and its band keys."""
 
@@ -86,12 +95,8 @@ def sketches(words: int, bands: int, rows: int):
                 keys = np.zeros((2, len(texts)), dtype=np.uint64)
                 for k in range(2):
                     np.add.at(keys[k], owner, mix64(value, 11 + k))
-                sig = signatures(value, owner, len(texts), bands * rows).reshape(len(texts), bands, rows)
-                band = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(texts), bands)).copy()
-                for k in range(rows):
-                    band = mix64(band ^ sig[:, :, k], k)
                 parts.append(pd.DataFrame({"n": sizes, "key_a": keys[0].view(np.int64), "key_b": keys[1].view(np.int64),
-                                           "bands": list(band.view(np.int64))}))
+                                           "bands": list(band_keys(value, owner, len(texts), bands, rows))}))
             yield pd.concat(parts) if parts else pd.DataFrame({"n": [], "key_a": [], "key_b": [], "bands": []})
 
     return F.pandas_udf(sketch, "n long, key_a long, key_b long, bands array<long>")
@@ -123,33 +128,42 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return shared.join(weight, "doc").select("bucket", "doc", "weight")
 
 
-def rare_links(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Candidate links (``hub``, ``doc``) between all ``docs`` of different ``component`` that can be similar enough.
+def fresh_bands(seed: int, bands: int = 32, rows: int = 8):
+    """A column function from shingle arrays to band keys of a permutation of their own, finer than the first ones."""
+
+    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            sizes = [len(x) for x in batch]
+            value = np.concatenate([np.empty(0, dtype=np.int64), *batch]).astype(np.int64).view(np.uint64)
+            yield pd.Series(list(band_keys(value, np.repeat(np.arange(len(sizes)), sizes), len(sizes), bands, rows, seed)), dtype=object)
+
+    return F.pandas_udf(keys, "array<long>")
+
 
-    Two sets with a similarity of ``percent`` share one of their rarest
-    shingles: of n, so many that fewer than ``percent`` are left. So documents
-    meet by these few only, and no similar pair is missed.
+def fresh_stars(docs: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
+    """Candidate links (``hub``, ``doc``) between ``docs`` (``doc``, ``component``) of different components.
+
+    The documents are dealt to new, finer buckets, and two of each bucket, chosen
+    by ``seed``, meet all others. So the links grow with the documents, not with
+    the square of a bucket.
     """
-    spark = docs.sparkSession
-    items = docs.join(sets, docs.doc == sets.id).select("doc", "component", F.size("set").alias("n"), F.explode("set").alias("item"))
-    items = write_table(items, fresh_dir(spark, "items"))
-    times = items.groupBy("item").agg(F.count(F.lit(1)).alias("times"))
-    rare = items.join(times, "item").groupBy("doc", "component", "n").agg(
-        F.array_sort(F.collect_list(F.struct("times", "item"))).alias("items"))
-    rare = rare.withColumn("items", F.expr(f"slice(items, 1, cast(n - ({percent} * n + 99) div 100 + 1 as int))"))
-    rare = rare.select("doc", "component", "n", F.explode("items").alias("x")).where("x.times > 1")
-    rare = write_table(rare.select("doc", "component", "n", "x.item"), fresh_dir(spark, "rare_items"))
-    other = rare.select("item", F.col("doc").alias("hub"), F.col("component").alias("near"), F.col("n").alias("m"))
-    near = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    return rare.join(other, "item").where("hub < doc and component != near").where(near).select("hub", "doc").distinct()
+    rows = sets.join(docs, sets.id == docs.doc).select("doc", "component", F.explode(fresh_bands(seed)("set")).alias("bucket"))
+    rows = write_table(rows, fresh_dir(docs.sparkSession, "members"))
+    one = F.struct(F.xxhash64("doc", F.lit(seed)), F.col("doc").alias("hub"), F.col("component").alias("near"))
+    hubs = rows.groupBy("bucket").agg(F.array(F.min(one), F.max(one)).alias("two"), F.min("component").alias("a"),
+                                      F.max("component").alias("b")).where("a < b").select("bucket", F.inline("two"))
+    return rows.join(hubs, "bucket").where("component != near").select("hub", "doc").distinct()
+
+
+def _small(ids: DataFrame) -> DataFrame:
+    """Stored ``ids``, to be sent to every executor if they are few."""
+    return F.broadcast(ids) if ids.count() <= SMALL_IDS else ids
 
 
 def shingle_table(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """``id`` and ``set``, the shingles, of the documents in ``ids``."""
     spark = docs.sparkSession
-    ids = write_table(ids, fresh_dir(spark, "ids"))
-    if ids.count() <= SMALL_IDS:
-        ids = F.broadcast(ids)
+    ids = _small(write_table(ids, fresh_dir(spark, "ids")))
     sets = docs.join(ids, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     return write_table(sets.select("id", shingle_arrays(words)("text").alias("set")), fresh_dir(spark, "shingles"))
 
@@ -162,30 +176,45 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return found.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("hub", "doc")
 
 
+def merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (``node``, ``component``) after the ``links`` between their nodes joined some of them."""
+    of = components.select(F.col("node").alias("hub"), F.col("component").alias("a"))
+    edges = links.join(of, "hub").join(components.select(F.col("node").alias("doc"), F.col("component").alias("b")), "doc")
+    larger = connected_components(edges.select("a", "b")).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return components.join(larger, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+
+
 def similar_components(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the documents that similar pairs within the buckets of ``members`` link.
+    """``node`` and ``component`` of the documents that share a bucket of ``members``, as similar pairs link them.
 
     First the most central document of each bucket is compared with all others.
     Copies that were each made from one original, with changes of their own, are
-    nearer to it than to each other, so this settles most buckets. Where the
-    rest of a bucket still lies in several components, its documents are
-    compared with each other, as far as they share a rare shingle.
+    nearer to it than to each other, so this settles most buckets. Documents of
+    buckets that still lie in several components, such as revisions of
+    revisions, then meet in rounds of new and finer buckets with other centres,
+    until a round finds no further link.
     """
     spark = docs.sparkSession
     shared = write_table(shared_buckets(members), fresh_dir(spark, "members"))
     sets = shingle_table(shared.select(F.col("doc").alias("id")).distinct(), docs, words)
     hubs = shared.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("doc")).alias("minus"))).alias("top"))
-    rest = shared.join(hubs.select("bucket", (-F.col("top.minus")).alias("hub")), "bucket").where("hub != doc")
-    rest = write_table(rest.select("bucket", "hub", "doc"), fresh_dir(spark, "stars"))
-    links = write_table(similar_pairs(rest.select("hub", "doc").distinct(), sets, percent), fresh_dir(spark, "similar"))
-    components = write_table(connected_components(links, "hub", "doc"), fresh_dir(spark, "components"))
-    rest = rest.join(components, rest.doc == components.node, "left").select(
-        "bucket", "doc", F.coalesce("component", "doc").alias("component"))
-    several = rest.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    left = rest.join(several, "bucket", "left_semi").select("doc", "component").distinct()
-    more = similar_pairs(rare_links(left, sets, percent), sets, percent)
-    more = write_table(more, fresh_dir(spark, "similar"))
-    return connected_components(links.unionByName(more), "hub", "doc") if more.count() else components
+    stars = shared.join(hubs.select("bucket", (-F.col("top.minus")).alias("hub")), "bucket").where("hub != doc")
+    links = write_table(similar_pairs(stars.select("hub", "doc").distinct(), sets, percent), fresh_dir(spark, "similar"))
+    alone = shared.select(F.col("doc").alias("node")).distinct()
+    found = alone.join(connected_components(links, "hub", "doc"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    found = write_table(found, fresh_dir(spark, "components"))
+    placed = shared.select("bucket", F.col("doc").alias("node")).join(found, "node")
+    several = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    left = placed.join(several, "bucket", "left_semi").select("node").distinct()
+    left = write_table(left, fresh_dir(spark, "apart"))
+    seed = 1
+    while True:
+        docs_apart = left.join(found, "node").select(F.col("node").alias("doc"), "component")
+        more = write_table(similar_pairs(fresh_stars(docs_apart, sets, seed), sets, percent), fresh_dir(spark, "similar"))
+        if not more.count():
+            return found
+        found, seed = write_table(merged(found, more), fresh_dir(spark, "components")), seed + 1
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 24, rows: int = 4,
@@ -222,9 +251,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """One document of each group of near-duplicates, with its columns unchanged."""
+    """One document of each group of near-duplicates, with its columns unchanged.
+
+    Of rows with equal ids and texts, one stays.
+    """
+    spark = docs.sparkSession
     gone = near_duplicates(docs, **options).where("not kept").select("doc_id").distinct()
-    gone = write_table(gone, fresh_dir(docs.sparkSession, "duplicates"))
-    if gone.count() <= SMALL_IDS:
-        gone = F.broadcast(gone)
-    return docs.join(gone, "doc_id", "left_anti")
+    gone = write_table(gone, fresh_dir(spark, "duplicates"))
+    again = write_table(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), fresh_dir(spark, "repeated_ids"))
+    rest = docs.join(_small(gone), "doc_id", "left_anti")
+    if not again.count():
+        return rest
+    once = rest.join(_small(again), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(_small(again), "doc_id", "left_anti").unionByName(once)
