@@ -7,27 +7,55 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.llm.batches import hash_words, prepare_workers, text_slices
+from vigia.runtime import fresh_dir, write_table
 
 #: Bytes that separate words here: all ASCII but letters, digits and the apostrophe. A-Z become a-z.
 _TO_WORDS = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b == 39 or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
 
 
-def word_features(texts: list[str], bits: int) -> list[np.ndarray]:
-    """The distinct words of each text and their beginnings, hashed to numbers of ``bits`` bits, sorted.
+def text_features(texts: pa.Array, bits: int, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each text and the texts' indices: its words and their beginnings, hashed to ``bits`` bits.
 
     Beginnings of 4 to 7 bytes bring together the forms of one stem, which
-    matters in languages that inflect and compound.
+    matters in languages that inflect and compound. With ``known``, sorted
+    features, only these are found, as their places in it.
     """
-    words = []
-    for text in texts:
-        whole = set(text.encode("utf-8", "replace").translate(_TO_WORDS).split())
-        words.append(list(whole.union(*({w[:n] + b"*" for w in whole if len(w) > n} for n in range(4, 8)))))
-    flat = (hash_words([w for x in words for w in x]) >> np.uint64(64 - bits)).astype(np.int64) if any(words) else np.empty(0, np.int64)
-    return [np.unique(x) for x in np.split(flat, np.cumsum([len(x) for x in words])[:-1])]
+    texts = pa.concat_arrays([pc.fill_null(texts, "")])
+    _, offsets, data = texts.buffers()
+    if not len(texts) or data is None:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    texts = pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(data.to_pybytes().translate(_TO_WORDS)), offset=texts.offset)
+    lists = pc.ascii_split_whitespace(texts)
+    coded = lists.flatten().dictionary_encode()
+    words = coded.dictionary.cast(pa.binary()).to_pylist()
+    owner = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    pairs = np.unique(owner * len(words) + coded.indices.to_numpy(zero_copy_only=False)) if words else np.empty(0, np.int64)
+    size = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    parts, places = [w for w in words if w], [np.flatnonzero(size)]
+    for n in range(4, 8):
+        places.append(np.flatnonzero(size > n))
+        parts += [words[i][:n] + b"*" for i in places[-1].tolist()]
+    feature, word = (hash_words(parts) >> np.uint64(64 - bits)).astype(np.int64) if parts else np.empty(0, np.int64), np.concatenate(places)
+    if known is not None:
+        at = np.minimum(np.searchsorted(known, feature), max(len(known) - 1, 0))
+        there = known[at] == feature if len(known) else np.zeros(len(feature), dtype=bool)
+        feature, word = at[there], word[there]
+    order = np.argsort(word, kind="stable")
+    feature, count = feature[order], np.bincount(word, minlength=len(words))
+    first = np.cumsum(count) - count
+    owner, word = np.divmod(pairs, max(len(words), 1))
+    many = count[word]
+    ends = np.cumsum(many)
+    at = np.arange(many.sum()) + np.repeat(first[word] - (ends - many), many)
+    width = 1 << bits
+    found = np.unique(np.repeat(owner, many) * width + feature[at])
+    return found % width, found // width
 
 
 @dataclass
@@ -41,50 +69,23 @@ class ToxicityModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of toxicity per text, from 0 to 1."""
-        rows = word_features(texts, self.bits)
-        out = np.full(len(rows), self.bias)
-        if len(self.features):
-            flat = np.concatenate(rows)
-            at = np.minimum(np.searchsorted(self.features, flat), len(self.features) - 1)
-            value = np.where(self.features[at] == flat, self.weights[at], 0.0)
-            out += np.bincount(np.repeat(np.arange(len(rows)), [len(r) for r in rows]), value, minlength=len(rows))
+        at, owner = text_features(pa.array(texts, type=pa.string()), self.bits, self.features)
+        out = self.bias + np.bincount(owner, self.weights[at], minlength=len(texts))
         return 1 / (1 + np.exp(-np.clip(out, -50, 50)))
 
 
-def telling_features(positive: list[np.ndarray], unlabelled: list[np.ndarray], bits: int, excess: float) -> np.ndarray:
-    """Features more frequent among the positives than in the corpus, by ``excess`` standard errors or more."""
-    def share(rows: list[np.ndarray]) -> np.ndarray:
-        return np.bincount(np.concatenate(rows), minlength=1 << bits) / len(rows)
+def fit_nnpu(positive: tuple[np.ndarray, np.ndarray, int], unlabelled: tuple[np.ndarray, np.ndarray, int], width: int,
+             prior: float, penalty: float = 5e-4, steps: int = 300, rate: float = 0.1) -> np.ndarray:
+    """Weights of ``width`` features, and a bias, that minimise the non-negative positive-unlabelled risk.
 
-    p, u = share(positive), share(unlabelled)
-    return np.flatnonzero((p * len(positive) >= 2) & (p - u >= excess * np.sqrt((u + 1 / len(unlabelled)) / len(positive))))
-
-
-def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, bits: int, excess: float = 5.0,
-             penalty: float = 5e-4, steps: int = 300, rate: float = 0.1) -> ToxicityModel:
-    """Fit a linear classifier with the non-negative positive-unlabelled risk.
-
-    ``prior`` is the share of toxic texts among all. The unlabelled texts stand
-    for the whole corpus, toxic ones included; taking ``prior`` times the
+    Both sets of texts come as their features, the texts' indices and their
+    number. ``prior`` is the share of toxic texts among all. The unlabelled texts
+    stand for the whole corpus, toxic ones included; taking ``prior`` times the
     positives' loss as negatives from theirs leaves the loss of the clean texts
     alone. That estimate can fall below zero as the model learns single texts by
     heart. The step then goes the other way and raises it again.
-
-    Only words that tell positives from the corpus (``telling_features``) take part.
     """
-    positive = list({x.tobytes(): x for x in positive}.values())
-    features = telling_features(positive, unlabelled, bits, excess) if positive and unlabelled else np.empty(0, np.int64)
-    if not len(features):
-        p = min(max(prior, 1e-6), 0.49)
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log(p / (1 - p))), bits)
-
-    def matrix(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        known = np.isin(flat, features)
-        return np.searchsorted(features, flat[known]), owner[known]
-
-    (pc, pr), (uc, ur) = matrix(positive), matrix(unlabelled)
-    n_p, n_u, width = len(positive), len(unlabelled), len(features)
+    (tc, tr, n_p), (uc, ur, n_u) = positive, unlabelled
     w, moments = np.zeros(width + 1), np.zeros((2, width + 1))
     w[-1] = np.log(prior / (1 - prior))
 
@@ -92,46 +93,85 @@ def fit_nnpu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: fl
         return np.append(np.bincount(col, per_row[row], minlength=width), per_row.sum())
 
     for t in range(1, steps + 1):
-        g_p = np.bincount(pr, w[pc], minlength=n_p) + w[-1]
+        g_p = np.bincount(tr, w[tc], minlength=n_p) + w[-1]
         g_u = np.bincount(ur, w[uc], minlength=n_u) + w[-1]
         s_p, s_u = (1 / (1 + np.exp(-np.clip(g, -50, 50))) for g in (g_p, g_u))
         as_negative = np.logaddexp(0, g_u).mean() - prior * np.logaddexp(0, g_p).mean()
-        clean = slope(uc, ur, s_u / n_u) - prior * slope(pc, pr, s_p / n_p)
-        grad = prior * slope(pc, pr, (s_p - 1) / n_p) + clean if as_negative >= 0 else -clean
+        clean = slope(uc, ur, s_u / n_u) - prior * slope(tc, tr, s_p / n_p)
+        grad = prior * slope(tc, tr, (s_p - 1) / n_p) + clean if as_negative >= 0 else -clean
         grad[:-1] += penalty * w[:-1]
         moments[0] = 0.9 * moments[0] + 0.1 * grad
         moments[1] = 0.999 * moments[1] + 0.001 * grad**2
         w -= rate * (moments[0] / (1 - 0.9**t)) / (np.sqrt(moments[1] / (1 - 0.999**t)) + 1e-8)
-    return ToxicityModel(features, w[:-1], float(w[-1]), bits)
+    return w
+
 
+def _counts(docs: DataFrame, bits: int, known: np.ndarray | None) -> pd.DataFrame:
+    """How many texts have each feature (``f``, ``n``); each task adds up its own first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << bits if known is None else len(known), dtype=np.int64)
+        for batch in batches:
+            total += np.bincount(text_features(batch.column(0), bits, known)[0], minlength=len(total))
+        f = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(f), pa.array(total[f])], names=["f", "n"])
+
+    return docs.select("text").mapInArrow(count, "f long, n long").groupBy("f").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, max_unlabelled: int = 8000,
-                 bits: int = 20, text_col: str = "text", **options) -> ToxicityModel:
-    """Fit on up to ``max_positive`` toxic texts and ``max_unlabelled`` texts of the corpus.
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_positive: int = 4000, bits: int = 20, excess: float = 5.0,
+                 shard_texts: int = 20_000, text_col: str = "text", **options) -> ToxicityModel:
+    """Fit on up to ``max_positive`` texts labelled toxic and on all texts of the corpus, as unlabelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); the share of ones is the
-    class prior. Both samples take the documents with the smallest hashes of
-    their ids, so a rerun fits the same model. Without a toxic label all texts
-    get the same low score.
+    class prior. The toxic texts are those with the smallest hashes of their ids,
+    each different text once. Spark counts the features of all texts; those more
+    frequent in toxic texts than in the corpus, by ``excess`` standard errors or
+    more, take part. One classifier is trained for every ``shard_texts`` texts of
+    the corpus, and the model is their mean. Without a toxic label all texts get
+    the same low score.
     """
+    spark = docs.sparkSession
+    prepare_workers(spark)
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    total = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    order = F.xxhash64("doc_id", F.lit(1))
-    toxic = labels.where("toxic = 1").orderBy(order, "doc_id").limit(max_positive).select("doc_id")
+    prior = min(max(float(labels.agg(F.avg("toxic")).first()[0] or 0.0), 1e-4), 0.9)
+    toxic = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(max_positive).select("doc_id")
     texts = docs.select("doc_id", F.col(text_col).alias("text"))
-    some = docs.select("doc_id").where("doc_id is not null").orderBy(order, "doc_id").limit(max_unlabelled)
-    chosen = toxic.withColumn("kind", F.lit(1)).union(some.withColumn("kind", F.lit(0)))
-
-    def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = word_features([t if isinstance(t, str) else "" for t in frame["text"]], bits)
-            yield pd.DataFrame({"kind": frame["kind"].to_numpy(), "words": [r.astype(np.int32) for r in rows]})
-
-    prepare_workers(docs.sparkSession)
-    # Both samples are bounded, so every executor can hold their ids.
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("kind", "text").mapInPandas(features, "kind int, words array<int>").toPandas()
-    parts = [[np.asarray(w, dtype=np.int64) for w in rows["words"][rows["kind"] == kind]] for kind in (1, 0)]
-    return fit_nnpu(*parts, prior=min(max(float(total), 1e-4), 0.9), bits=bits, **options)
+    # The limit bounds the ids, so every executor can hold them.
+    positive = write_table(texts.join(F.broadcast(toxic), "doc_id").select("text").distinct(), fresh_dir(spark, "toxic_texts"))
+    n_p, n_u = positive.count(), texts.count()
+    often = _counts(positive, bits, None).sort_values("f")
+    known = often["f"].to_numpy(dtype=np.int64)
+    u = np.zeros(len(known))
+    if len(known):
+        among_all = _counts(texts, bits, known)
+        u[among_all["f"].to_numpy(dtype=np.int64)] = among_all["n"].to_numpy() / n_u
+    p = often["n"].to_numpy() / max(n_p, 1)
+    known = known[p - u >= excess * np.sqrt((u + 1 / max(n_u, 1)) / max(n_p, 1))]
+    if not len(known):
+        low = min(prior, 0.49)
+        return ToxicityModel(known, np.empty(0), float(np.log(low / (1 - low))), bits)
+    local = positive.toPandas()["text"]
+    toxic_rows = (*text_features(pa.array(local, type=pa.string()), bits, known), len(local))
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            f, owner = text_features(batch.column(1), bits, known)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(batch)))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(f))], names=["shard", "f"])
+
+    def fit(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.iloc[np.lexsort(([x.tobytes() for x in shard["f"]],))]
+        size = [len(x) for x in shard["f"]]
+        rows = (np.concatenate([np.empty(0, np.int64), *shard["f"]]).astype(np.int64), np.repeat(np.arange(len(size)), size), len(size))
+        w = fit_nnpu(toxic_rows, rows, len(known), prior, **options)
+        return pd.DataFrame({"f": np.arange(len(w)), "w": w})
+
+    shards = -(-n_u // shard_texts)
+    dealt = texts.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "text")
+    found = dealt.mapInArrow(telling, "shard long, f array<long>").groupBy("shard").applyInPandas(fit, "f long, w double")
+    w = found.groupBy("f").agg(F.avg("w").alias("w")).toPandas().sort_values("f")["w"].to_numpy()
+    return ToxicityModel(known, w[:-1], float(w[-1]), bits)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
