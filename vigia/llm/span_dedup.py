@@ -16,6 +16,8 @@ from vigia.runtime import fresh_dir, write_table
 
 _SENTENCE_END = re.compile(rb"(?<=[.!?])(?=[\x20\x09-\x0D])|(?<=\n)")
 _WORDS = re.compile(rb"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++|[\x20\x09-\x0D]++")
+#: A run of more words without a full stop or line end is no sentence; it loses the repeated words alone.
+_LONGEST_SENTENCE = 100
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -94,11 +96,17 @@ class PhraseRuns:
         self.again[order] = a[order] >= b[earliest]
 
     def without(self, gone: np.ndarray) -> list[tuple[str, int]]:
-        """Each text without the words of the marked runs, and how many sentences lose any."""
+        """Each text without the sentences that the marked runs cover by half or more, and how many these are.
+
+        Other sentences stay whole. Only stretches too long for a sentence lose single words.
+        """
         cover = np.zeros(self.counts.sum() + 1, dtype=np.int64)
         np.add.at(cover, self.first[gone], 1)
         np.add.at(cover, self.last[gone], -1)
         drop = np.cumsum(cover)[:-1] > 0
+        sentence = np.repeat(np.arange(len(self.counts)), self.counts)
+        mostly = 2 * np.bincount(sentence, drop, minlength=len(self.counts)) >= self.counts
+        drop = np.where((self.counts <= _LONGEST_SENTENCE)[sentence], mostly[sentence], drop)
         lost = np.concatenate([[0], np.cumsum(drop)])
         ends = np.cumsum(self.counts)
         rows = []
@@ -159,12 +167,12 @@ def without_runs(min_words: int):
 
 
 def drop_repeated_spans(docs: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``text`` without repeated passages, ``n_removed`` (sentences that lose words) and
+    """``doc_id``, ``text`` without repeated passages, ``n_removed`` (its sentences that go) and
     ``repeats`` per document.
 
     Of each run of phrases that several documents have, the document with the
-    smallest id keeps its words, and all others lose them; ``repeats`` lists
-    the documents that keep what this one lost. So does a later place in the same
+    smallest id keeps its sentences, and all others lose those that the run covers
+    by half or more; ``repeats`` lists the documents that have the run first. So does a later place in the same
     document. Case and white space don't matter. A null text counts as empty.
     Rows with the same id count as one document, as do rows without an id,
     which lose what any other document has.
