@@ -56,8 +56,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, id_col: str = "d
     joined = keyed.join(lost, keyed[id_col].eqNullSafe(lost[f"{gone}_id"]) & (keyed[row] == lost[f"{gone}_hash"]), "left")
     split = F.split(text, "\n")
     stay = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col(gone)))
-    kept = F.when(F.col(gone).isNull(), text).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.element_at(split, i + 1)), "\n"))
+    # The outer array has one element, the lines: so the text is split once, not once per line.
+    rest = F.transform(F.array(split), lambda found: F.array_join(F.transform(stay, lambda i: F.get(found, i)), "\n"))
+    kept = F.when(F.col(gone).isNull(), text).otherwise(F.get(rest, F.lit(0)))
     columns = [c for c in docs.columns if c not in (text_col, n_lines, n_dropped)]
     return joined.select(*columns, kept.alias(text_col), F.size(split).cast("long").alias(n_lines),
                          F.coalesce(F.size(gone), F.lit(0)).cast("long").alias(n_dropped))
