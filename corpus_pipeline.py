@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigia.llm.batches import free_name
 from vigia.llm.line_dedup import drop_common_lines
 from vigia.llm.mixing import mix_documents
 from vigia.llm.near_dedup import keep_one_of_each
@@ -21,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop lines that ten or more documents share; ``n_chars`` follows the text."""
-    found = drop_common_lines(docs, n_lines="_n_lines", n_dropped="_n_dropped")
+    found = drop_common_lines(docs, n_lines=free_name(docs, "n_lines"), n_dropped=free_name(docs, "n_dropped"))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
