@@ -35,7 +35,6 @@ def text_features(texts: pa.Array, bits: int, known: np.ndarray | None = None) -
     coded = lists.flatten().dictionary_encode()
     words = coded.dictionary.cast(pa.binary()).to_pylist()
     owner = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)
-    pairs = np.unique(owner * len(words) + coded.indices.to_numpy(zero_copy_only=False)) if words else np.empty(0, np.int64)
     size = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     parts, places = [w for w in words if w], [np.flatnonzero(size)]
     for n in range(4, 8):
@@ -49,7 +48,9 @@ def text_features(texts: pa.Array, bits: int, known: np.ndarray | None = None) -
     order = np.argsort(word, kind="stable")
     feature, count = feature[order], np.bincount(word, minlength=len(words))
     first = np.cumsum(count) - count
-    owner, word = np.divmod(pairs, max(len(words), 1))
+    place = coded.indices.to_numpy(zero_copy_only=False)
+    telling = count[place] > 0 if words else np.zeros(0, dtype=bool)
+    owner, word = np.divmod(np.unique(owner[telling] * len(words) + place[telling]), max(len(words), 1))
     many = count[word]
     ends = np.cumsum(many)
     at = np.arange(many.sum()) + np.repeat(first[word] - (ends - many), many)
