@@ -15,6 +15,8 @@ from vigia.runtime import fresh_dir, write_table
 
 #: A table of ids up to this many rows (8 bytes each) is sent to every executor; a larger one is joined by a shuffle.
 SMALL_IDS = 2_000_000
+#: Documents that met one of this share of the asked similarity may have missed a similar one behind it.
+NEAR = 0.7
 _FREE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -128,31 +130,70 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return shared.join(weight, "doc").select("bucket", "doc", "weight")
 
 
-def fresh_bands(seed: int, bands: int = 32, rows: int = 8):
-    """A column function from shingle arrays to band keys of a permutation of their own, finer than the first ones."""
+def fresh_places(seed: int, bands: int = 32, depth: int = 24, bins: int = 256):
+    """A column function from shingle arrays to ``bands`` places in sorted order, from a permutation of their own.
 
-    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    A place is the band's number and a byte of the signature in each of ``depth``
+    bins. The more similar two documents are, the longer are the beginnings that
+    their places share, and the closer they stand when sorted.
+    """
+    keys = mix64(np.arange(bands * bins, dtype=np.uint64), seed).reshape(bands, bins)
+    taken = np.argsort(keys, axis=1, kind="stable")[:, :depth]
+
+    def places(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            sizes = [len(x) for x in batch]
+            n = len(batch)
             value = np.concatenate([np.empty(0, dtype=np.int64), *batch]).astype(np.int64).view(np.uint64)
-            yield pd.Series(list(band_keys(value, np.repeat(np.arange(len(sizes)), sizes), len(sizes), bands, rows, seed)), dtype=object)
+            sig = signatures(value, np.repeat(np.arange(n), [len(x) for x in batch]), n, bins, seed)
+            rows = np.empty((n, bands, depth + 1), dtype=np.uint8)
+            rows[:, :, 0] = np.arange(bands)
+            rows[:, :, 1:] = (mix64(sig, 5) >> np.uint64(56)).astype(np.uint8)[:, taken]
+            yield pd.Series([[place.tobytes() for place in row] for row in rows], dtype=object)
+
+    return F.pandas_udf(places, "array<binary>")
+
 
-    return F.pandas_udf(keys, "array<long>")
+def neighbours(shared: int = 8, reach: int = 3):
+    """A function from rows sorted by ``place`` to pairs (``hub``, ``doc``) of different components that stand close.
 
+    Each document meets the ``reach`` rows before it and the last row before it
+    of another component, if their places share ``shared`` bins from the start.
+    """
 
-def fresh_stars(docs: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None
+        for batch in batches:
+            old = 0 if before is None else len(before)
+            batch = pd.concat([before, batch], ignore_index=True) if old else batch
+            doc, part = batch["doc"].to_numpy(), batch["component"].to_numpy()
+            start = np.array([p[:shared + 1] for p in batch["place"]], dtype=f"S{shared + 1}")
+            at = np.arange(len(batch))
+            run = np.maximum.accumulate(np.where(np.r_[True, part[1:] != part[:-1]], at, 0))
+            a = np.tile(at[old:], reach + 1)
+            b = np.concatenate([at[old:] - k for k in range(1, reach + 1)] + [run[old:] - 1])
+            a, b = a[b >= 0], b[b >= 0]
+            meet = (part[a] != part[b]) & (start[a] == start[b])
+            a, b = doc[a[meet]], doc[b[meet]]
+            yield pd.DataFrame({"hub": np.minimum(a, b), "doc": np.maximum(a, b)}).drop_duplicates()
+            stay = np.unique(np.r_[run[-1:] - 1, at[-reach:]])
+            before = batch.iloc[stay[stay >= 0]]
+
+    return pairs
+
+
+def close_pairs(docs: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
     """Candidate links (``hub``, ``doc``) between ``docs`` (``doc``, ``component``) of different components.
 
-    The documents are dealt to new, finer buckets, and two of each bucket, chosen
-    by ``seed``, meet all others. So the links grow with the documents, not with
-    the square of a bucket.
+    The documents are sorted by places that similar ones share, and each meets
+    a fixed number of those beside it. So the links grow with the documents, not
+    with the square of a group, and the nearest of a large group come first. Range
+    partitions are cut anywhere, so a large group is no heavy task; a pair parted
+    by a cut meets in other bands.
     """
-    rows = sets.join(docs, sets.id == docs.doc).select("doc", "component", F.explode(fresh_bands(seed)("set")).alias("bucket"))
-    rows = write_table(rows, fresh_dir(docs.sparkSession, "members"))
-    one = F.struct(F.xxhash64("doc", F.lit(seed)), F.col("doc").alias("hub"), F.col("component").alias("near"))
-    hubs = rows.groupBy("bucket").agg(F.array(F.min(one), F.max(one)).alias("two"), F.min("component").alias("a"),
-                                      F.max("component").alias("b")).where("a < b").select("bucket", F.inline("two"))
-    return rows.join(hubs, "bucket").where("component != near").select("hub", "doc").distinct()
+    rows = sets.join(docs, sets.id == docs.doc).select("doc", "component", F.explode(fresh_places(seed)("set")).alias("place"))
+    rows = write_table(rows, fresh_dir(docs.sparkSession, "places"))
+    rows = rows.repartitionByRange("place", "doc").sortWithinPartitions("place", "doc")
+    return rows.mapInPandas(neighbours(), "hub long, doc long").distinct()
 
 
 def _small(ids: DataFrame) -> DataFrame:
@@ -168,12 +209,16 @@ def shingle_table(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return write_table(sets.select("id", shingle_arrays(words)("text").alias("set")), fresh_dir(spark, "shingles"))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``hub``, ``doc``) whose full shingle sets have a similarity of ``percent`` or more."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
+    """The ``pairs`` (``hub``, ``doc``) whose full shingle sets have a similarity of ``percent`` or more.
+
+    ``common`` and ``whole`` are the sizes of the sets' intersection and union.
+    """
     found = (pairs.join(sets.select(F.col("id").alias("doc"), F.col("set").alias("x")), "doc")
              .join(sets.select(F.col("id").alias("hub"), F.col("set").alias("y")), "hub"))
-    common = F.size(F.array_intersect("x", "y"))
-    return found.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("hub", "doc")
+    found = found.select("hub", "doc", F.size(F.array_intersect("x", "y")).alias("common"), (F.size("x") + F.size("y")).alias("both"))
+    found = found.select("hub", "doc", "common", (F.col("both") - F.col("common")).alias("whole"))
+    return found.where(F.col("common") * 100 >= F.col("whole") * percent)
 
 
 def merged(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -191,8 +236,10 @@ def similar_components(members: DataFrame, docs: DataFrame, words: int, percent:
     Copies that were each made from one original, with changes of their own, are
     nearer to it than to each other, so this settles most buckets. Documents of
     buckets that still lie in several components, such as revisions of
-    revisions, then meet in rounds of new and finer buckets with other centres,
-    until a round finds no further link.
+    revisions, then meet their nearest neighbours in sorted order, in rounds of
+    new orders, until a round finds no further link. A document can miss a similar
+    one only where others nearly as similar stand between them, so those that
+    met nothing near the limit sit out the later rounds.
     """
     spark = docs.sparkSession
     shared = write_table(shared_buckets(members), fresh_dir(spark, "members"))
@@ -211,10 +258,13 @@ def similar_components(members: DataFrame, docs: DataFrame, words: int, percent:
     seed = 1
     while True:
         docs_apart = left.join(found, "node").select(F.col("node").alias("doc"), "component")
-        more = write_table(similar_pairs(fresh_stars(docs_apart, sets, seed), sets, percent), fresh_dir(spark, "similar"))
-        if not more.count():
+        near = similar_pairs(close_pairs(docs_apart, sets, seed), sets, NEAR * percent)
+        near = write_table(near, fresh_dir(spark, "near"))
+        more = near.where(F.col("common") * 100 >= F.col("whole") * percent)
+        if more.isEmpty():
             return found
         found, seed = write_table(merged(found, more), fresh_dir(spark, "components")), seed + 1
+        left = write_table(near.select(F.explode(F.array("hub", "doc")).alias("node")).distinct(), fresh_dir(spark, "apart"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 24, rows: int = 4,
