@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 import pytest
 
-from vigia.llm.near_dedup import keep_one_of_each, near_duplicates
+from vigia.llm.near_dedup import keep_one_of_each, near_duplicates, neighbours
 
 
 def families(seed: int, count: int, size: int, words: int = 150) -> dict[int, str]:
@@ -56,3 +57,19 @@ def test_repeated_rows_leave_one(spark):
     rows = [(1, text), (1, text), (2, text), (3, "something else entirely"), (None, text), (None, text)]
     left = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0) for r in left) == [0, 0, 1, 3]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 500])
+def test_neighbours_do_not_depend_on_batches(size):
+    r = random.Random(5)
+    rows = sorted((bytes([r.randrange(3), r.randrange(4)]), i, r.choice((1, 1, 1, 1, 1, 2, 3))) for i in range(500))
+    table = pd.DataFrame(rows, columns=["place", "doc", "component"])
+    expected = set()
+    for i, (place, doc, part) in enumerate(rows):
+        other = next((j for j in range(i - 1, -1, -1) if rows[j][2] != part), None)
+        for j in {i - 1, i - 2, i - 3, other} - {None}:
+            if j >= 0 and rows[j][2] != part and rows[j][0] == place:
+                expected.add((min(doc, rows[j][1]), max(doc, rows[j][1])))
+    batches = [table.iloc[k:k + size] for k in range(0, len(table), size)]
+    found = pd.concat(neighbours(shared=1)(iter([table.iloc[:0], *batches])))
+    assert set(zip(found.hub, found.doc)) == expected
