@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests.conftest import assert_matches_sql, duck
-from vigia.operators import arima as AR
+from vigia.operators import autoregression as AR
+from vigia.operators import stationarity as ST
 from vigia.operators import timeseries as TS
 from vigia.plans import forecasting as FC
 
@@ -69,25 +69,70 @@ def test_stationarity_tests_run(spark, small):
     assert a and all(r.pvalue is None or 0 <= r.pvalue <= 1 for r in a)
 
 
-def test_adf_detects_stationarity():
-    rng = np.random.default_rng(0)
-    noise = pd.DataFrame({"k": "a", "day": pd.date_range("2020-01-01", periods=400), "y": rng.normal(size=400)})
-    walk = noise.assign(y=np.cumsum(rng.normal(size=400)))
-    assert AR.adf_series(noise, "k").pvalue[0] < 0.01
-    assert AR.adf_series(walk, "k").pvalue[0] > 0.05
-    assert AR.kpss_series(noise, "k").pvalue[0] == 0.10
+def series_of(spark, **series):
+    start = dt.date(2020, 1, 1)
+    rows = [(k, start + dt.timedelta(days=i), float(y)) for k, ys in series.items() for i, y in enumerate(ys)]
+    return spark.createDataFrame(rows, "k string, day date, y double")
+
+
+def plain_unit_root(y: np.ndarray) -> tuple[int, float]:
+    """Lag order by AIC and test statistic from full regressions on the values themselves."""
+    def fit(lag, start):
+        d = np.diff(y)
+        n = len(d) - start
+        x = np.column_stack([y[start:start + n], np.ones(n)] + [d[start - j:start - j + n] for j in range(1, lag + 1)])
+        coef = np.linalg.lstsq(x, d[start:], rcond=None)[0]
+        left = float(np.sum((d[start:] - x @ coef) ** 2))
+        return x, coef, left, n * np.log(left / n) + 2 * lag
 
+    top = min(int(np.ceil(12 * (len(y) / 100) ** 0.25)), len(y) // 2 - 3)
+    best = min(range(top + 1), key=lambda p: fit(p, top)[3])
+    x, coef, left, _ = fit(best, best)
+    return best, coef[0] / np.sqrt(left / (len(x) - x.shape[1]) * np.linalg.inv(x.T @ x)[0, 0])
 
-def test_arima_recovers_planted_ar():
+
+def test_stationarity_tests_match_plain_regressions(spark):
+    rng = np.random.default_rng(0)
+    series = {"noise": rng.poisson(5, 400), "walk": np.cumsum(rng.integers(-3, 4, 400)), "short": rng.poisson(3, 12),
+              "cycle": np.tile([3, 5, 2, 6], 50), "constant": np.ones(50), "two": [1, 2]}
+    s = series_of(spark, **series)
+    adf = {r.k: r for r in ST.adf(s, "k", "day").collect()}
+    kpss = {r.k: r for r in ST.kpss(s, "k", "day").collect()}
+    for k in ("noise", "walk", "short"):
+        lags, stat = plain_unit_root(series[k].astype(float))
+        assert adf[k].lags == lags and abs(adf[k].statistic - stat) < 1e-8 * max(1, abs(stat))
+        e = series[k] - series[k].mean()
+        n, top = len(e), kpss[k].lags
+        long_run = (e @ e + 2 * sum((1 - j / (top + 1)) * (e[j:] @ e[:n - j]) for j in range(1, top + 1))) / n
+        assert abs(kpss[k].statistic - np.sum(np.cumsum(e) ** 2) / n ** 2 / long_run) < 1e-9
+        between = np.interp(kpss[k].statistic, [c for _, c in ST.KPSS_LEVEL_CRIT], [p for p, _ in ST.KPSS_LEVEL_CRIT])
+        assert abs(kpss[k].pvalue - between) < 1e-12
+    assert adf["noise"].pvalue < 0.01 and adf["walk"].pvalue > 0.05
+    assert kpss["cycle"].pvalue == 0.10 and kpss["walk"].pvalue < 0.05
+    assert [(adf[k].status, kpss[k].status) for k in ("constant", "two")] == [("constant", "constant"),
+                                                                            ("too_short", "too_short")]
+    assert adf["constant"].statistic is None and kpss["two"].statistic is None
+
+
+def test_forecast_recovers_planted_coefficients(spark):
     rng = np.random.default_rng(1)
-    d = np.zeros(3000)
-    for t in range(2, 3000):
-        d[t] = 0.5 * d[t - 1] - 0.3 * d[t - 2] + rng.normal()
-    y = np.cumsum(d)
-    p1, p2 = AR.ar_diff_fit(y)
-    assert abs(p1 - 0.5) < 0.05 and abs(p2 + 0.3) < 0.05
-    coef, theta, _ = AR.arma_css(d, [1, 2], 1)
-    assert abs(coef[0] - 0.5) < 0.08 and abs(theta) < 0.1
+    e = rng.normal(size=1500)
+    w = np.zeros(1500)
+    for t in range(2, 1500):
+        w[t] = 0.5 * w[t - 1] - 0.3 * w[t - 2] + e[t] + 0.4 * e[t - 1]
+    y = np.cumsum(np.cumsum(w))
+    rows = AR.arima_forecast(series_of(spark, a=y, flat=np.ones(20), few=[1, 2, 3]), "k", "day").collect()
+    a = sorted((r for r in rows if r.k == "a"), key=lambda r: r.day)
+    assert len(a) == 1530 and [r.kind for r in a[-31:]] == ["fitted"] + ["forecast"] * 30
+    assert abs(a[0].ar1 - 0.5) < 0.1 and abs(a[0].ar2 + 0.3) < 0.1 and abs(a[0].ma1 - 0.4) < 0.1
+    assert a[0].value is None and a[1].value is None
+    errors = np.array([r.y - r.value for r in a[2:1500]])
+    assert abs(errors.std() - 1) < 0.05
+    # The first forecast continues both differences by the model's next value.
+    step = a[0].ar1 * (y[-1] - 2 * y[-2] + y[-3]) + a[0].ar2 * (y[-2] - 2 * y[-3] + y[-4]) + a[0].ma1 * errors[-1]
+    assert abs(a[1500].value - (2 * y[-1] - y[-2] + step)) < 1e-6 * abs(y[-1])
+    assert {r.value for r in rows if r.k == "flat" and r.value is not None} == {1.0}
+    assert not any(r.k == "few" for r in rows)
 
 
 def test_forecasts_run(spark, small):

@@ -1,8 +1,7 @@
-"""Per-series model fits run inside ``applyInPandas``: one daily series per call.
+"""Seasonal ARIMA fits run inside ``applyInPandas``: one daily series per call.
 
 These helpers receive one key's daily counts (a few thousand values at most),
-never incident rows, and return small pandas frames. They implement
-conditional least squares ARIMA, unit-root and stationarity tests with NumPy.
+never incident rows, and return small pandas frames.
 """
 
 from __future__ import annotations
@@ -14,48 +13,6 @@ import numpy as np
 import pandas as pd
 
 
-def ar_diff_fit(y: np.ndarray) -> tuple[float, float]:
-    """Least-squares AR(2) on first differences, no constant; minimum-norm when singular."""
-    d = np.diff(y)
-    if len(d) < 3:
-        return 0.0, 0.0
-    X = np.column_stack([d[1:-1], d[:-2]])
-    coef, *_ = np.linalg.lstsq(X, d[2:], rcond=None)
-    return float(coef[0]), float(coef[1])
-
-
-def ar_diff_forecast(y: np.ndarray, phi1: float, phi2: float, steps: int) -> np.ndarray:
-    """Recursive forecast of differences added cumulatively to the last value."""
-    d = list(np.diff(y)[-2:]) if len(y) >= 3 else [0.0, 0.0]
-    out, last = [], float(y[-1])
-    for _ in range(steps):
-        nxt = phi1 * d[-1] + phi2 * d[-2]
-        d.append(nxt)
-        last += nxt
-        out.append(last)
-    return np.array(out)
-
-
-def backtest_ar_diff(pdf: pd.DataFrame, key: str, folds: int = 5, min_len: int = 60) -> pd.DataFrame:
-    """Expanding-window backtest of ARIMA(2,1,0) by least squares over ``folds`` blocks."""
-    pdf = pdf.sort_values("day")
-    y = pdf["y"].to_numpy(dtype=float)
-    n = len(y)
-    cols = [key, "fold", "train_rows", "test_rows", "phi1", "phi2", "mse", "mae"]
-    if n < min_len:
-        return pd.DataFrame(columns=cols)
-    m = n // (folds + 1)
-    rows = []
-    for f in range(1, folds + 1):
-        s = n - (folds + 1 - f) * m
-        train, test = y[:s], y[s:s + m]
-        p1, p2 = ar_diff_fit(train)
-        pred = ar_diff_forecast(train, p1, p2, m)
-        err = pred - test
-        rows.append((pdf[key].iloc[0], f, s, m, p1, p2, float(np.mean(err ** 2)), float(np.mean(np.abs(err)))))
-    return pd.DataFrame(rows, columns=cols)
-
-
 def _inverse_ma(w: np.ndarray, theta: float, lag: int = 1) -> np.ndarray:
     """Filter by 1/(1 + θ·B^lag): u_t = w_t − θ·u_{t−lag}, started at zero.
 
@@ -160,41 +117,6 @@ def arma_predict(w: np.ndarray, coef: np.ndarray, ar_lags: list[int], theta: flo
     return fit[:n], ext[n:]
 
 
-def _undifference(last: list[float], d_forecast: np.ndarray, order: int) -> np.ndarray:
-    """Integrate forecasts of the ``order``-th difference back to levels."""
-    levels = np.array(d_forecast, dtype=float)
-    for k in range(order, 0, -1):
-        base = last[k - 1]
-        levels = base + np.cumsum(levels)
-    return levels
-
-
-def forecast_arima_series(pdf: pd.DataFrame, key: str, steps: int = 30) -> pd.DataFrame:
-    """ARIMA(2,2,1) by conditional least squares: fitted values, forecasts and coefficients."""
-    pdf = pdf.sort_values("day")
-    y = pdf["y"].to_numpy(dtype=float)
-    cols = [key, "day", "kind", "y", "value", "ar1", "ar2", "ma1"]
-    if len(y) < 10:
-        return pd.DataFrame(columns=cols)
-    w = np.diff(y, n=2)
-    coef, theta, _ = arma_css(w, [1, 2], 1)
-    coef = stationary_ar2(coef)
-    fit_w, fc_w = arma_predict(w, coef, [1, 2], theta, 1, steps)
-    fitted = np.full(len(y), np.nan)
-    fitted[2:] = fit_w + 2 * y[1:-1] - y[:-2]
-    d1 = y[-1] - y[-2]
-    fc = _undifference([y[-1], d1], fc_w, 2)
-    days = pd.to_datetime(pdf["day"]).dt.date.tolist()
-    last = pd.Timestamp(days[-1])
-    future = [(last + pd.Timedelta(days=k)).date() for k in range(1, steps + 1)]
-    k0 = pdf[key].iloc[0]
-    rows = [(k0, d, "fitted", float(v), None if np.isnan(f) else float(f)) for d, v, f in zip(days, y, fitted)]
-    rows += [(k0, d, "forecast", None, float(f)) for d, f in zip(future, fc)]
-    out = pd.DataFrame(rows, columns=cols[:5])
-    out["ar1"], out["ar2"], out["ma1"] = float(coef[0]), float(coef[1]), float(theta)
-    return out
-
-
 def seasonal_fit(y: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray, float]:
     """(2,1,0)×(2,1,1)_period by alternating least squares over the regular and seasonal AR parts."""
     w = np.diff(y)
@@ -253,109 +175,3 @@ def backtest_seasonal(pdf: pd.DataFrame, key: str, period: int = 30, folds: int
         rows.append((k0, f, "ok", s, m, float(phi[0]), float(phi[1]), float(big_phi[0]), float(big_phi[1]),
                      float(theta), float(np.mean(err ** 2)), float(np.mean(np.abs(err))), time.perf_counter() - t0))
     return pd.DataFrame(rows, columns=cols)
-
-
-# KPSS critical values for level stationarity (Kwiatkowski et al. 1992, table 1), by p-value.
-KPSS_LEVEL_CRIT = [(0.10, 0.347), (0.05, 0.463), (0.025, 0.574), (0.01, 0.739)]
-
-
-def kpss_series(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
-    """KPSS level-stationarity statistic with the Hobijn et al. automatic bandwidth; p-value in 0.01-0.10."""
-    y = pdf.sort_values("day")["y"].to_numpy(dtype=float)
-    n = len(y)
-    k0 = pdf[key].iloc[0]
-    cols = [key, "n", "lags", "statistic", "pvalue", "status"]
-    e = y - y.mean()
-    if n < 3 or not np.any(e):
-        return pd.DataFrame([(k0, n, None, None, None, "constant" if n >= 3 else "too_short")], columns=cols)
-    cov_lags = int(n ** (2.0 / 9.0))
-    s0 = float(e @ e) / n
-    s1 = 0.0
-    for i in range(1, cov_lags + 1):
-        prod = float(e[i:] @ e[:n - i]) / (n / 2.0)
-        s0 += prod
-        s1 += i * prod
-    gamma = 1.1447 * ((s1 / s0) ** 2) ** (1.0 / 3.0) if s0 else 0.0
-    lags = min(int(gamma * n ** (1.0 / 3.0)), n - 1)
-    s_hat = float(e @ e)
-    for k in range(1, lags + 1):
-        s_hat += 2.0 * (1.0 - k / (lags + 1.0)) * float(e[k:] @ e[:n - k])
-    s_hat /= n
-    eta = float(np.sum(np.cumsum(e) ** 2)) / (n * n)
-    stat = eta / s_hat
-    ps, cs = [p for p, _ in KPSS_LEVEL_CRIT], [c for _, c in KPSS_LEVEL_CRIT]
-    pvalue = float(np.interp(stat, cs, ps))
-    return pd.DataFrame([(k0, n, lags, stat, min(max(pvalue, 0.01), 0.10), "ok")], columns=cols)
-
-
-# MacKinnon (1994, 2010) response-surface coefficients for the test with a constant and one series:
-# p-value polynomials below and above tau_star, the clipping range, and critical-value surfaces.
-ADF_TAU_STAR, ADF_TAU_MIN, ADF_TAU_MAX = -1.61, -18.83, 2.74
-ADF_SMALL_P = [2.1659, 1.4412, 0.038269]
-ADF_LARGE_P = [1.7339, 0.93202, -0.12745, -0.010368]
-ADF_CRIT = {"1%": [-3.43035, -6.5393, -16.786, -79.433], "5%": [-2.86154, -2.8903, -4.234, -40.040],
-            "10%": [-2.56677, -1.5384, -2.809, 0.0]}
-
-
-def _norm_cdf(x: float) -> float:
-    return 0.5 * (1.0 + math.erf(x / math.sqrt(2.0)))
-
-
-def adf_pvalue(stat: float) -> float:
-    if stat > ADF_TAU_MAX:
-        return 1.0
-    if stat < ADF_TAU_MIN:
-        return 0.0
-    coef = ADF_SMALL_P if stat <= ADF_TAU_STAR else ADF_LARGE_P
-    return _norm_cdf(sum(c * stat ** i for i, c in enumerate(coef)))
-
-
-def _ols(X: np.ndarray, z: np.ndarray):
-    coef, *_ = np.linalg.lstsq(X, z, rcond=None)
-    resid = z - X @ coef
-    ssr = float(resid @ resid)
-    nobs, k = X.shape
-    llf = -nobs / 2.0 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1) if ssr > 0 else float("inf")
-    return coef, ssr, -2 * llf + 2 * k, nobs, k
-
-
-def _adf_design(y: np.ndarray, lag: int, start: int):
-    """Regressors of Δy_t for t ≥ start: the lagged level, a constant and ``lag`` lagged differences."""
-    dy = np.diff(y)
-    n = len(dy) - start
-    cols = [y[start:start + n], np.ones(n)] + [dy[start - j:start - j + n] for j in range(1, lag + 1)]
-    return np.column_stack(cols), dy[start:]
-
-
-def adf_series(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
-    """Augmented Dickey-Fuller test with a constant; lag order by AIC up to 12·(n/100)^¼."""
-    y = pdf.sort_values("day")["y"].to_numpy(dtype=float)
-    n = len(y)
-    k0 = pdf[key].iloc[0]
-    cols = [key, "n", "lags", "statistic", "pvalue", "crit_1", "crit_5", "crit_10", "status"]
-    maxlag = min(int(math.ceil(12.0 * (n / 100.0) ** 0.25)), n // 2 - 3)
-    if maxlag < 0 or n < 10 or np.all(y == y[0]):
-        return pd.DataFrame([(k0, n, None, None, None, None, None, None, "too_short" if n < 10 else "constant")],
-                            columns=cols)
-    # The candidate models are nested and share one sample, so one QR decomposition of the largest
-    # design gives every residual sum of squares: RSS_k = |z|² − |(Qᵀz)[:k]|².
-    X, z = _adf_design(y, maxlag, maxlag)
-    q, _ = np.linalg.qr(X)
-    proj = q.T @ z
-    nobs = len(z)
-    rss = float(z @ z) - np.cumsum(proj ** 2)
-
-    def aic(p: int) -> float:
-        k = p + 2
-        r = max(rss[k - 1], 1e-300)
-        return nobs * (math.log(2 * math.pi) + math.log(r / nobs) + 1) + 2 * k
-
-    best = min(range(maxlag + 1), key=aic)
-    X, z = _adf_design(y, best, best)
-    coef, ssr, _, nobs, k = _ols(X, z)
-    sigma2 = ssr / (nobs - k)
-    cov = sigma2 * np.linalg.pinv(X.T @ X)
-    stat = float(coef[0] / math.sqrt(cov[0, 0])) if cov[0, 0] > 0 else float("nan")
-    crit = {name: sum(c / nobs ** i for i, c in enumerate(cs)) for name, cs in ADF_CRIT.items()}
-    return pd.DataFrame([(k0, n, best, stat, adf_pvalue(stat), crit["1%"], crit["5%"], crit["10%"], "ok")],
-                        columns=cols)

@@ -8,7 +8,7 @@ processed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigia.runtime import materialize
@@ -75,6 +75,27 @@ def seasonal_decompose(series: DataFrame, key: str, day: str, period: int = 30)
                       (F.col("y") - F.col("trend") - F.col("seasonal")).alias("resid"))
 
 
+def series_arrays(series: DataFrame, key: str, day: str) -> DataFrame:
+    """(key, n, mean, first_day, values): each series as one array in day order, no longer than the calendar has days."""
+    days = F.array_sort(F.collect_list(F.struct(F.col(day).alias("day"), F.col("y").cast("double").alias("y"))))
+    s = series.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"), F.min(day).alias("first_day"),
+                                days.alias("_days"))
+    return s.select(key, "n", "mean", "first_day", F.transform("_days", lambda x: x.y).alias("values"))
+
+
+def differences(values: Column) -> Column:
+    """Each value of an array less the one before it."""
+    rest = F.size(values) - 1
+    return F.zip_with(F.slice(values, F.lit(2), rest), F.slice(values, F.lit(1), rest), lambda a, b: a - b)
+
+
+def lagged_sum(a: Column, b: Column, lag: Column) -> Column:
+    """Sum of an array's values times those of another ``lag`` places earlier."""
+    rest = F.size(a) - lag
+    pairs = F.zip_with(F.slice(a, lag + 1, rest), F.slice(b, F.lit(1), rest), lambda x, y: x * y)
+    return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x)
+
+
 def autocorrelation(series: DataFrame, key: str, day: str) -> DataFrame:
     """Sample autocorrelation per key for lags 0..min(10·log10 n, n − 1) with Bartlett half-widths.
 

@@ -1,8 +1,8 @@
 """Forecasting studies on daily incident series, one series per normalized city.
 
-The series are built with Spark aggregates and windows; per-series model fits
-run in ``applyInPandas`` on the daily counts of one city at a time, so Python
-only ever sees a few thousand numbers per call.
+The series are built with Spark aggregates and windows, and models are fitted
+from sums of lagged products. Only the seasonal model is fitted in
+``applyInPandas``, on the daily counts of one city at a time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from vigia.functions.dates import day_first_date, quarter_index, weekday_mon0
 from vigia.functions.sql_text import day_first_sql, place_key_sql
 from vigia.functions.text import place_key
-from vigia.operators import arima as AR
+from vigia.operators import arima as seasonal
+from vigia.operators import autoregression as AR
+from vigia.operators import stationarity as ST
 from vigia.operators import timeseries as TS
 from vigia.runtime import read_table, ship_package
 
@@ -54,44 +56,33 @@ def calendar_sums(spark: SparkSession, tables: str) -> DataFrame:
     return s.select("y", F.inline(grains)).groupBy("grain", "value").agg(F.sum("y").cast("long").alias("incidents"))
 
 
-def _per_city(spark: SparkSession, tables: str, fn, schema: str) -> DataFrame:
-    ship_package(spark)
-    series = daily_incident_counts(spark, tables)
-    return series.groupBy(KEY).applyInPandas(lambda pdf: fn(pdf, KEY), schema=schema)
-
-
 def backtest_arima(spark: SparkSession, tables: str) -> DataFrame:
     """Five expanding folds per city: ARIMA(2,1,0) least-squares fit and next-block MSE and MAE."""
-    return _per_city(spark, tables, AR.backtest_ar_diff,
-                     "cidade string, fold int, train_rows int, test_rows int, phi1 double, phi2 double, "
-                     "mse double, mae double")
+    return AR.expanding_backtest(daily_incident_counts(spark, tables), KEY, DAY)
 
 
 def kpss_test(spark: SparkSession, tables: str) -> DataFrame:
     """KPSS level-stationarity statistic and bounded p-value per city series."""
-    return _per_city(spark, tables, AR.kpss_series,
-                     "cidade string, n long, lags int, statistic double, pvalue double, status string")
+    return ST.kpss(daily_incident_counts(spark, tables), KEY, DAY)
 
 
 def adf_test(spark: SparkSession, tables: str) -> DataFrame:
     """Augmented Dickey-Fuller statistic, p-value and critical values per city series."""
-    return _per_city(spark, tables, AR.adf_series,
-                     "cidade string, n long, lags int, statistic double, pvalue double, crit_1 double, "
-                     "crit_5 double, crit_10 double, status string")
+    return ST.adf(daily_incident_counts(spark, tables), KEY, DAY)
 
 
 def forecast_arima(spark: SparkSession, tables: str) -> DataFrame:
     """ARIMA(2,2,1) per city on its whole series: coefficients, fitted values and 30 forecasts."""
-    return _per_city(spark, tables, AR.forecast_arima_series,
-                     "cidade string, day date, kind string, y double, value double, ar1 double, ar2 double, "
-                     "ma1 double")
+    return AR.arima_forecast(daily_incident_counts(spark, tables), KEY, DAY)
 
 
 def forecast_seasonal(spark: SparkSession, tables: str) -> DataFrame:
     """Seasonal ARIMA (2,1,0)×(2,1,1) with period 30 per city, scored on five held-out blocks."""
-    return _per_city(spark, tables, AR.backtest_seasonal,
-                     "cidade string, fold int, status string, train_rows long, test_rows long, ar1 double, "
-                     "ar2 double, sar1 double, sar2 double, sma1 double, mse double, mae double, fit_seconds double")
+    ship_package(spark)
+    schema = ("cidade string, fold int, status string, train_rows long, test_rows long, ar1 double, ar2 double, "
+              "sar1 double, sar2 double, sma1 double, mse double, mae double, fit_seconds double")
+    return daily_incident_counts(spark, tables).groupBy(KEY).applyInPandas(
+        lambda pdf: seasonal.backtest_seasonal(pdf, KEY), schema=schema)
 
 
 # Independent SQL statements of the series jobs, for checks against DuckDB.
