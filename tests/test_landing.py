@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from tests.conftest import duck
 from vigia.plans import ingest as G
+from vigia.sources import landing
 
 
 def test_land_twice(spark, small):
@@ -20,3 +23,19 @@ def test_consolidate(spark, small):
     _, exp = duck("SELECT split_part(split_part(SOURCE_FILE, '/', 1), '_', 1), count(*) FROM incident_reports GROUP BY 1",
                   small)
     assert fams == {k: v for k, v in exp if k in ("furto", "roubo")}
+
+
+def test_one_csv_file_from_many_tasks(spark, tmp_path, monkeypatch):
+    copied = []
+    copy_into = landing._copy_into
+    monkeypatch.setattr(landing, "_copy_into", lambda target: copied.append(target) or copy_into(target))
+    rows = spark.range(1000, numPartitions=7).selectExpr("id", "concat('a, \"b\" ', id) AS text")
+    path = str(tmp_path / "out")
+    for df in (rows, rows.limit(0), rows):
+        landing.export_csv(df, path, single_file=True)
+        files = [f for f in os.listdir(path) if f.endswith(".csv")]
+        assert len(files) == 1 and copied[-1:] == [os.path.join(path, files[0])]
+        with open(os.path.join(path, files[0])) as f:
+            assert f.readline() == "id,text\n" and sum(1 for _ in f) == df.count()
+        got = spark.read.option("header", True).schema(df.schema).csv(path)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, df.collect()))

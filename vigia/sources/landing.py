@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigia.runtime import ship_package
+
 PERIOD_PATTERN = r"^([^/]+)/year=([0-9]{4})/month=([0-9]{1,2})/"
 PERIOD = ["dataset", "year", "month"]
 
@@ -57,11 +64,50 @@ def consolidate_families(rows: DataFrame, target: str) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
+def _copy_into(target: str):
+    """A task function that copies files to their places (``path``, ``start``) in the file ``target``."""
+
+    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, start in zip(batch["path"], batch["start"]):
+                with open(path, "rb") as part, open(target, "r+b") as whole:
+                    whole.seek(int(start))
+                    shutil.copyfileobj(part, whole, 1 << 22)
+            yield batch[["start"]]
+
+    return copy
+
+
 def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header.
 
-    ``single_file`` writes one file: the plan above stays parallel and only
-    the final write runs in one task, so use it for results of bounded size.
+    ``single_file`` gives one file: tasks write their rows apart, then copy them
+    to their places in it side by side. A file system that isn't mounted as a
+    folder can't do that; there one task writes the file.
     """
-    out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+
+    def write(rows: DataFrame, to: str, header: bool) -> None:
+        rows.write.mode("overwrite").option("header", header).option("sep", sep).csv(to)
+
+    folder = path.removeprefix("file://").removeprefix("file:")
+    if not single_file or "://" in folder:
+        write(df.repartition(1) if single_file else df, path, True)
+        return
+    spark = df.sparkSession
+    write(spark.createDataFrame([], df.schema).coalesce(1), path, True)
+    target = next(e.path for e in os.scandir(folder) if e.name.endswith(".csv"))
+    parts = f"{folder}/_parts-{uuid.uuid4().hex}"
+    write(df, f"file:{parts}", False)
+    start, places = os.path.getsize(target), []
+    for part in sorted((e for e in os.scandir(parts) if e.name.endswith(".csv")), key=lambda e: e.name):
+        places.append((part.path, start))
+        start += part.stat().st_size
+    # The checksum that was written with the header doesn't hold for the whole file.
+    checksum = os.path.join(folder, f".{os.path.basename(target)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    if places:
+        ship_package(spark)
+        spark.createDataFrame(places, "path string, start long").repartition(len(places)).mapInPandas(
+            _copy_into(target), "start long").write.format("noop").mode("overwrite").save()
+    shutil.rmtree(parts)
