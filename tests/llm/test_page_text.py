@@ -31,3 +31,26 @@ def test_template_texts_go_and_shared_stories_stay(spark):
     for i in range(14):
         assert got[i] == f"Lead {i}\n{story if i < 8 else f'Only here {i}'}\nNumber {i}"
     assert all(got[100 + i] == f"One page, many times\n{TEXT}" for i in range(30))
+
+
+def texts_of(spark, pages):
+    rows = [(i, "http://a.example.org/", page) for i, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_a_text_plays_one_role_in_the_template_and_another_in_a_story(spark):
+    pages = [f"<html><body><div class=story><p>Story {i}</p>{'<p>Read on</p>' * (i % 3)}</div><div class=end>Read on</div></body></html>"
+             for i in range(15)]
+    assert texts_of(spark, pages) == ["\n".join([f"Story {i}", *["Read on"] * (i % 3)]) for i in range(15)]
+
+
+def test_tokens_out_of_order_leave_their_class(spark):
+    # Each page has every motto once, but in an order of its own.
+    mottos = ["Blue", "Red", "Green"]
+    pages = [f"<html><body><h2>Welcome</h2><div>{'<hr>'.join([*mottos[i % 3:], *mottos[:i % 3], str(i)])}</div><h3>Goodbye</h3></body></html>"
+             for i in range(15)]
+    found = texts_of(spark, pages)
+    assert not any("Welcome" in t or "Goodbye" in t for t in found)
+    assert all(t.split("\n")[-1] == str(i) for i, t in enumerate(found))
+    assert sum(m in t for t in found for m in mottos) >= 30
