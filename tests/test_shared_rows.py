@@ -8,9 +8,10 @@ import pytest
 
 from vigia.operators import scoring
 from vigia.plans.models import score_model_evaluation
+from vigia.plans.risk_model import score_requests
 
 
-@pytest.mark.parametrize("job", [score_model_evaluation])
+@pytest.mark.parametrize("job", [score_model_evaluation, score_requests])
 def test_reports_are_parsed_once(spark, small, tmp_path, monkeypatch, job):
     tables = str(tmp_path / "tables")  # A path of its own, for which no earlier test saved a model.
     os.symlink(small, tables)

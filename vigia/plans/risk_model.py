@@ -23,7 +23,7 @@ from vigia.operators import requests as RQ
 from vigia.operators.models import hash_fraction
 from vigia.operators.relational import dense_codes, group_row_number
 from vigia.operators.scoring import NEIGHBORHOOD_DIMS, attach_marginal_counts, risk_target, safety_score
-from vigia.plans.scoring import build_location_dimension, frequency_points_neighborhood
+from vigia.plans.scoring import build_location_dimension, frequency_points_neighborhood, recent_incidents
 from vigia.runtime import fresh_dir, output_dir, read_table, ship_package, write_table
 
 
@@ -75,9 +75,10 @@ def fit_risk_model(scored: DataFrame, epochs: int = 10, seed: int = 42, rate: fl
 
 def train_embedding_regressor(spark: SparkSession, tables: str) -> DataFrame:
     """Train the served risk model and save it; one row of train and validation errors per epoch."""
-    dimension = build_location_dimension(spark, tables)
+    incidents = recent_incidents(spark, tables)
+    dimension = build_location_dimension(spark, tables, incidents)
     codes = dimension.select(F.concat("cidade", F.lit("|"), "bairro").alias("bairro"), "neighborhood_code").distinct()
-    scored = frequency_points_neighborhood(spark, tables).join(codes, "bairro")
+    scored = frequency_points_neighborhood(spark, tables, incidents).join(codes, "bairro")
     params, scaler, history = fit_risk_model(scored)
     last_day = scored.select(F.max(F.make_date("ano", "mes", "dia"))).first()[0]
     save_model(spark, _model_dir(spark, tables), params, scaler, dimension, last_day)
